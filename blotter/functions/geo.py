@@ -12,20 +12,37 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def haversine_term(lat1: Column | str, lon1: Column | str, lat2: Column | str,
+                   lon2: Column | str) -> Column:
+    """h = sin²(Δφ/2) + cos φ1 · cos φ2 · sin²(Δλ/2) for two points given in degrees."""
+    p1, p2 = F.radians(_col(lat1)), F.radians(_col(lat2))
+    l1, l2 = F.radians(_col(lon1)), F.radians(_col(lon2))
+    return (F.pow(F.sin((p2 - p1) / 2), 2)
+            + F.cos(p1) * F.cos(p2) * F.pow(F.sin((l2 - l1) / 2), 2))
+
+
+def distance_from_term(h: Column | str, radius_km: float = EARTH_RADIUS_KM) -> Column:
+    """Great-circle distance 2R·atan2(√h, √(1−h)) from a haversine term.
+
+    Rounding can push h a hair outside [0, 1], so it is clamped. The clamp uses ``least``
+    and ``greatest``, which keep the generated code small (a ``CASE`` per distance makes
+    wide expressions too large for the JVM to compile); since both skip NULLs, a NULL term
+    is kept NULL explicitly rather than turned into a made-up distance.
+    """
+    h = _col(h)
+    clamped = F.least(F.greatest(h, F.lit(0.0)), F.lit(1.0))
+    distance = F.lit(2.0 * radius_km) * F.atan2(F.sqrt(clamped), F.sqrt(F.lit(1.0) - clamped))
+    return F.when(h.isNotNull(), distance)
+
+
 def haversine_km(lat1: Column | str, lon1: Column | str, lat2: Column | str,
                  lon2: Column | str, radius_km: float = EARTH_RADIUS_KM) -> Column:
     """Haversine distance in km between two points given in degrees.
 
     With h = sin²(Δφ/2) + cos φ1 · cos φ2 · sin²(Δλ/2), the distance is 2R·atan2(√h, √(1−h)).
-    Rounding can push h a hair outside [0, 1]; it is clamped with ``when`` so that a NULL
-    coordinate still gives NULL rather than a made-up distance.
+    A NULL coordinate gives NULL.
     """
-    p1, p2 = F.radians(_col(lat1)), F.radians(_col(lat2))
-    l1, l2 = F.radians(_col(lon1)), F.radians(_col(lon2))
-    h = (F.pow(F.sin((p2 - p1) / 2), 2)
-         + F.cos(p1) * F.cos(p2) * F.pow(F.sin((l2 - l1) / 2), 2))
-    h = F.when(h > 1.0, F.lit(1.0)).when(h < 0.0, F.lit(0.0)).otherwise(h)
-    return F.lit(2.0 * radius_km) * F.atan2(F.sqrt(h), F.sqrt(F.lit(1.0) - h))
+    return distance_from_term(haversine_term(lat1, lon1, lat2, lon2), radius_km)
 
 
 def is_located(lat: Column | str = "lat", lon: Column | str = "lon") -> Column:

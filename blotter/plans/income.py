@@ -43,15 +43,15 @@ def _descent_in_extremes(rows: DataFrame, geocodes: DataFrame, income: DataFrame
     per_zip = counts_per_zip(rows, geocodes, ["year", "vict_descent"])
     incomes = bounded_broadcast(zip_incomes(income), MAX_ZIPS)
     with_income = per_zip.join(incomes, per_zip["zipcode"] == incomes["zip_code"])
-    candidates = with_income.select("year", "zip_code", "income").distinct()
+    # Rows are per (year, ZIP, descent code); ordering them by income and then ZIP text makes
+    # dense_rank the position of the ZIP among the year's distinct ZIPs, so the k highest and
+    # k lowest are chosen on the same rows, without a second pass to list the candidates.
     high = Window.partitionBy("year").orderBy(F.col("income").desc(), F.col("zip_code"))
     low = Window.partitionBy("year").orderBy(F.col("income").asc(), F.col("zip_code"))
-    chosen = (candidates
-              .withColumn("_high", F.row_number().over(high))
-              .withColumn("_low", F.row_number().over(low))
-              .where((F.col("_high") <= k) | (F.col("_low") <= k))
-              .select("year", "zip_code"))
-    picked = with_income.join(chosen, ["year", "zip_code"], "left_semi")
+    picked = (with_income
+              .withColumn("_high", F.dense_rank().over(high))
+              .withColumn("_low", F.dense_rank().over(low))
+              .where((F.col("_high") <= k) | (F.col("_low") <= k)))
     return (picked.groupBy("year", descent_label("vict_descent").alias("descent"))
             .agg(F.sum("n").cast("bigint").alias("incident_count")))
 

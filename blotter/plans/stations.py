@@ -1,11 +1,11 @@
 """How far incidents lie from police stations: the assigned one and the nearest one.
 
 The assigned station joins on the area number against a broadcast station list whose size
-is checked first. The nearest station needs no join at all: the checked station list is a
-literal array and every incident takes the closest entry (:mod:`blotter.operators.nearest`),
-so incidents are never shuffled to meet stations and never paired with all of them in a
-join. Only the final per-year or per-station aggregation shuffles, after partial
-aggregation on the map side.
+is checked first. The nearest station needs no join at all: the checked station list
+becomes literals in the plan and every point takes the closest entry
+(:mod:`blotter.operators.nearest`), so incidents are never shuffled to meet stations and
+never paired with all of them in a join. Aggregate analyses first count incidents per
+distinct point, so the search runs once per point rather than once per incident.
 """
 
 from __future__ import annotations
@@ -46,11 +46,16 @@ def with_assigned_station(df: DataFrame, stations: DataFrame, how: str = "inner"
             .drop("_site_lat", "_site_lon"))
 
 
-def with_nearest_station(df: DataFrame, stations: DataFrame) -> DataFrame:
+def with_nearest_station(df: DataFrame, stations: DataFrame,
+                         distinct_points: bool = False) -> DataFrame:
     """Rows with ``nearest_precinct``, ``nearest_division`` and ``nearest_distance_km``;
-    ties go to the lower precinct, stations without coordinates are ignored."""
+    ties go to the lower precinct, stations without coordinates are ignored.
+
+    ``distinct_points`` says the rows are already one per point (and key), so few that the
+    compact search formulation is cheaper than compiling the per-site one.
+    """
     return nearest_site(df, station_sites(stations), key="precinct", carry=("division",),
-                        prefix="nearest_")
+                        prefix="nearest_", unrolled=False if distinct_points else None)
 
 
 def _population(df: DataFrame, population: str) -> DataFrame:
@@ -64,6 +69,21 @@ def _population(df: DataFrame, population: str) -> DataFrame:
     return df
 
 
+def points_with_counts(rows: DataFrame, keys=()) -> DataFrame:
+    """Rows counted per exact point and ``keys``: ``lat, lon, *keys, n``.
+
+    Every incident at a point has the same nearest station and distance, so the nearest
+    search runs once per distinct point (and key) instead of once per incident. Partial
+    aggregation collapses repeated points on the map side, which also turns a point that
+    holds a large share of all incidents into one row per task.
+    """
+    return rows.groupBy("lat", "lon", *keys).agg(count_as("n"))
+
+
+def weighted_mean(value: str, weight: str = "n"):
+    return F.sum(F.col(value) * F.col(weight)) / F.sum(weight)
+
+
 def distance_summary(incidents_df: DataFrame, stations: DataFrame, population: str,
                      station: str, by: str) -> DataFrame:
     """Mean distance (rounded half-up to 3 decimals) and incident count.
@@ -71,26 +91,33 @@ def distance_summary(incidents_df: DataFrame, stations: DataFrame, population: s
     ``population``: ``firearm`` (codes 100-199), ``weapon`` (any code) or ``all`` located
     incidents. ``station``: ``assigned`` (by area number; unmatched areas drop) or
     ``nearest``. ``by``: ``year`` of occurrence or station ``division``.
+
+    The assigned distance is one haversine per incident after a broadcast join. The nearest
+    station is searched once per distinct point (and year), and the mean is the
+    count-weighted mean over points, which equals the mean over incidents.
     """
+    if by not in ("year", "division"):
+        raise ValueError("by must be 'year' or 'division'")
     rows = _population(incidents_df, population)
     if station == "assigned":
         rows = with_assigned_station(rows, stations)
+        key = (year_of("date_occ").alias("year") if by == "year"
+               else F.col("assigned_division").alias("division"))
+        out = rows.groupBy(key).agg(
+            F.round(F.avg("assigned_distance_km"), 3).alias("avg_distance_km"), count_as())
     elif station == "nearest":
-        rows = with_nearest_station(rows, stations).where(
+        keys = [year_of("date_occ").alias("year")] if by == "year" else []
+        points = with_nearest_station(points_with_counts(rows, keys), stations,
+                                      distinct_points=True).where(
             F.col("nearest_distance_km").isNotNull())
+        key = F.col("year") if by == "year" else F.col("nearest_division").alias("division")
+        out = points.groupBy(key).agg(
+            F.round(weighted_mean("nearest_distance_km"), 3).alias("avg_distance_km"),
+            F.sum("n").cast("bigint").alias("incident_count"))
     else:
         raise ValueError("station must be 'assigned' or 'nearest'")
-    distance = F.col(f"{station}_distance_km")
-    if by == "year":
-        key = year_of("date_occ").alias("year")
-        order = [F.col("year")]
-    elif by == "division":
-        key = F.col(f"{station}_division").alias("division")
-        order = [F.col("incident_count").desc(), F.col("division")]
-    else:
-        raise ValueError("by must be 'year' or 'division'")
-    out = rows.groupBy(key).agg(F.round(F.avg(distance), 3).alias("avg_distance_km"),
-                                count_as())
+    order = ([F.col("year")] if by == "year"
+             else [F.col("incident_count").desc(), F.col("division")])
     return out.orderBy(*order)
 
 
@@ -184,13 +211,16 @@ FROM rows GROUP BY 1, 2 ORDER BY 1, 2""")
 
 def station_mismatch_by_division(incidents_df: DataFrame, stations: DataFrame) -> DataFrame:
     """Per assigned station: located incidents, how many lie nearer to another station, and
-    that share."""
-    rows = with_nearest_station(with_assigned_station(located(incidents_df), stations),
-                                stations)
+    that share. Incidents are counted per area and point before the station lookups."""
+    points = located(incidents_df).groupBy("area", "lat", "lon").agg(count_as("n"))
+    rows = with_nearest_station(with_assigned_station(points, stations), stations,
+                                distinct_points=True)
     mismatch = F.coalesce(F.col("nearest_precinct") != F.col("assigned_precinct"),
                           F.lit(False))
     out = (rows.groupBy(F.col("assigned_division").alias("division"))
-           .agg(count_as(), F.count(F.when(mismatch, 1)).alias("mismatch_count"))
+           .agg(F.sum("n").cast("bigint").alias("incident_count"),
+                F.coalesce(F.sum(F.when(mismatch, F.col("n"))), F.lit(0)).cast("bigint")
+                .alias("mismatch_count"))
            .withColumn("mismatch_share",
                        (F.col("mismatch_count") / F.col("incident_count")).cast("double")))
     return out.orderBy(F.col("mismatch_share").desc(), F.col("division"))
@@ -233,12 +263,14 @@ SELECT dr_no, nearest_precinct, distance_km FROM rows WHERE distance_km > 5.0"""
 def nearest_distance_histogram(incidents_df: DataFrame, stations: DataFrame,
                                band_km: float = 0.5) -> DataFrame:
     """Per nearest station, located incidents counted in distance bands of ``band_km``."""
-    rows = with_nearest_station(located(incidents_df), stations).where(
+    points = with_nearest_station(points_with_counts(located(incidents_df)), stations,
+                                  distinct_points=True).where(
         F.col("nearest_distance_km").isNotNull())
     band = (F.floor(F.col("nearest_distance_km") / band_km) * band_km).cast("double")
-    return (rows.groupBy(F.col("nearest_division").alias("division"),
-                         band.alias("bin_start_km"))
-            .agg(count_as()).orderBy("division", "bin_start_km"))
+    return (points.groupBy(F.col("nearest_division").alias("division"),
+                           band.alias("bin_start_km"))
+            .agg(F.sum("n").cast("bigint").alias("incident_count"))
+            .orderBy("division", "bin_start_km"))
 
 
 def run_nearest_distance_histogram(spark: SparkSession, folder: str) -> DataFrame:
