@@ -39,12 +39,36 @@ def odd(data_root) -> str:
     return os.path.join(data_root, "odd")
 
 
+@pytest.fixture(scope="session")
+def odd_settled(odd, tmp_path_factory) -> str:
+    """The odd tables without report numbers whose copies differ inside one extract.
+
+    The merge may keep any one of such copies, so exact comparisons use this copy; exact
+    repeats, cross-extract copies, NULLs and junk values all stay in.
+    """
+    import duckdb
+    target = str(tmp_path_factory.mktemp("odd_settled"))
+    con = duckdb.connect()
+    for name in RAW_TABLES:
+        src = os.path.join(odd, f"{name}.parquet")
+        dst = os.path.join(target, f"{name}.parquet")
+        if name.startswith("crime_"):
+            query = (f"SELECT * FROM read_parquet('{src}') WHERE dr_no NOT IN ("
+                     f"SELECT dr_no FROM (SELECT DISTINCT * FROM read_parquet('{src}')) "
+                     f"GROUP BY dr_no HAVING count(*) > 1)")
+        else:
+            query = f"SELECT * FROM read_parquet('{src}')"
+        con.execute(f"COPY ({query}) TO '{dst}' (FORMAT parquet)")
+    return target
+
+
 @pytest.fixture(scope="session")
 def spark():
     builder = (SparkSession.builder.master("local[4]")
                .appName("blotter-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true"))
     session = builder.getOrCreate()
