@@ -42,7 +42,9 @@ def stream_location(spark: SparkSession, path: str) -> str:
 def extract_stream(spark: SparkSession, path: str, rank: int, fmt: str = "parquet",
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Rows of one extract as they arrive, tagged with the extract's source rank."""
-    reader = spark.readStream.schema(S.RAW_INCIDENT_SCHEMA)
+    # Files may land in nested folders (one per delivery), so the watch is recursive.
+    reader = (spark.readStream.schema(S.RAW_INCIDENT_SCHEMA)
+              .option("recursiveFileLookup", True))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     location = stream_location(spark, path)
@@ -70,15 +72,22 @@ class Rollup:
     where: Callable[[], Column] | None = None
 
     def per_bucket(self, rows: DataFrame) -> DataFrame:
+        """Counts per bucket and keys of ``rows``. Every bucket present in ``rows`` gets at
+        least one row (a zero count when the filter keeps nothing), so that rewriting the
+        bucket's partition also clears counts that no longer apply."""
+        buckets = rows.select(BUCKET).distinct()
         if self.where is not None:
             rows = rows.where(self.where())
-        return (rows.groupBy(F.col(BUCKET), *[f().alias(n) for n, f in self.keys.items()])
-                .agg(F.count(F.lit(1)).alias("incident_count")))
+        counts = (rows.groupBy(F.col(BUCKET), *[f().alias(n) for n, f in self.keys.items()])
+                  .agg(F.count(F.lit(1)).alias("incident_count")))
+        return (buckets.join(counts, BUCKET, "left")
+                .withColumn("incident_count", F.coalesce("incident_count", F.lit(0))))
 
     def totals(self, spark: SparkSession) -> DataFrame:
         stored = spark.read.parquet(self.path)
         return (stored.groupBy(*self.keys)
-                .agg(F.sum("incident_count").cast("bigint").alias("incident_count")))
+                .agg(F.sum("incident_count").cast("bigint").alias("incident_count"))
+                .where(F.col("incident_count") > 0))
 
 
 @dataclass
@@ -133,6 +142,8 @@ class IncidentTable:
         return writer.start()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The table in the incident schema, dates parsed."""
+        """The table in the incident schema, dates parsed; empty before the first batch."""
+        if not path_exists(spark, self.path):
+            return spark.createDataFrame([], S.INCIDENT_SCHEMA)
         stored = spark.read.parquet(self.path)
         return parse_dates(stored).select(*S.INCIDENT_COLUMNS)
