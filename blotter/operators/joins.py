@@ -27,12 +27,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if fits(df, max_rows) else df
 
 
-def with_strategy(right: DataFrame, strategy: str | None) -> DataFrame:
-    """The right side of a join with a forced strategy hint; None leaves the choice to Spark."""
+def with_strategy(right: DataFrame, strategy: str | None,
+                  max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """The right side of a join with a forced strategy hint; None leaves the choice to Spark.
+
+    A forced broadcast ships the whole right side to every task, so it is refused
+    (``ValueError``) unless the right side is proven to hold at most ``max_broadcast_rows``.
+    """
     if strategy is None:
         return right
     if strategy not in JOIN_STRATEGIES:
         raise ValueError(f"unknown join strategy {strategy!r}; use one of {JOIN_STRATEGIES}")
+    if strategy == "broadcast" and not fits(right, max_broadcast_rows):
+        raise ValueError(f"refusing to broadcast more than {max_broadcast_rows} rows")
     return right.hint(strategy)
 
 

@@ -41,6 +41,25 @@ def run_incident_zip_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     return incident_zip_enrichment(*_raw_inputs(spark, folder, ["dr_no", "lat", "lon"]))
 
 
+def run_enrichment_by_broadcast(spark: SparkSession, folder: str) -> DataFrame:
+    """The ZIP enrichment with the geocode table broadcast to every task."""
+    return incident_zip_enrichment(*_raw_inputs(spark, folder, ["dr_no", "lat", "lon"]),
+                                   strategy="broadcast")
+
+
+def run_enrichment_by_sort_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The ZIP enrichment as a sort-merge join: both sides shuffled and sorted by point."""
+    return incident_zip_enrichment(*_raw_inputs(spark, folder, ["dr_no", "lat", "lon"]),
+                                   strategy="merge")
+
+
+def run_enrichment_by_shuffled_hash(spark: SparkSession, folder: str) -> DataFrame:
+    """The ZIP enrichment as a shuffled hash join: both sides shuffled by point, the
+    geocode side hashed per partition."""
+    return incident_zip_enrichment(*_raw_inputs(spark, folder, ["dr_no", "lat", "lon"]),
+                                   strategy="shuffle_hash")
+
+
 INCIDENT_ZIP_ENRICHMENT_SQL = reference_sql("""
 SELECT i.dr_no, i.lat, i.lon, g.zipcode
 FROM incidents i JOIN geocodes g ON i.lat = g.lat AND i.lon = g.lon""")
@@ -75,7 +94,8 @@ def geocode_join_strategies(incidents_df: DataFrame, geocodes: DataFrame,
     order-insensitive checksum of the rows (equal for every strategy) and the wall time of
     computing both. The nested-loop strategy compares every incident with every geocode
     row, so it is run only while that number of pairs is within
-    ``max_nested_loop_pairs``; above it the row reports the planned operator only.
+    ``max_nested_loop_pairs``; above it the row reports the planned operator only. A forced
+    broadcast of a geocode table above the broadcast bound is refused and reported so.
     """
     spark = incidents_df.sparkSession
     points = incidents_df.select("dr_no", "lat", "lon")
@@ -83,7 +103,11 @@ def geocode_join_strategies(incidents_df: DataFrame, geocodes: DataFrame,
     results = []
     pairs = None
     for strategy in strategies:
-        joined = incident_zip_enrichment(points, geo, strategy)
+        try:
+            joined = incident_zip_enrichment(points, geo, strategy)
+        except ValueError:
+            results.append((strategy, "refused", False, None, None, None))
+            continue
         operator = _physical_join(joined)
         if strategy == "shuffle_replicate_nl":
             if pairs is None:

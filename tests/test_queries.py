@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from blotter.plans import (calendar, day_parts, geocoding, hotspots, income, offences, quality,
-                           stations, tables)
+                           sql, stations, tables)
 from conftest import duckdb_rows, assert_same_rows
 
 CASES = [
@@ -63,6 +63,11 @@ CASES = [
     (tables.run_ingest_stations, tables.INGEST_STATIONS_SQL),
     (tables.run_incident_upsert, tables.INCIDENT_UPSERT_SQL),
     (tables.run_incident_fact_table, tables.INCIDENT_FACT_TABLE_SQL),
+    (sql.run_peak_months_sql, calendar.PEAK_MONTHS_SQL),
+    (sql.run_assigned_distance_by_year_sql, stations.ASSIGNED_DISTANCE_BY_YEAR_SQL),
+    (geocoding.run_enrichment_by_broadcast, geocoding.INCIDENT_ZIP_ENRICHMENT_SQL),
+    (geocoding.run_enrichment_by_sort_merge, geocoding.INCIDENT_ZIP_ENRICHMENT_SQL),
+    (geocoding.run_enrichment_by_shuffled_hash, geocoding.INCIDENT_ZIP_ENRICHMENT_SQL),
 ]
 
 IDS = [fn.__name__.removeprefix("run_") for fn, _ in CASES]
