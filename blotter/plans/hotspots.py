@@ -62,10 +62,6 @@ def run_approx_distinct_points_by_area(spark: SparkSession, folder: str) -> Data
         incidents(RawTables(spark, folder), ["area", "lat", "lon"]))
 
 
-def _ensure_checkpointing(spark: SparkSession) -> None:
-    checkpoint_dir(spark)
-
-
 def _assign(centres, lat: str = "lat", lon: str = "lon"):
     """Index (1-based) of the nearest centre by Euclidean distance in degrees; ties lower."""
     arr = F.array(*[F.struct(F.lit(float(a)).alias("lat"), F.lit(float(b)).alias("lon"))
@@ -86,7 +82,7 @@ def incident_hotspot_clusters(incidents_df: DataFrame, k: int = 8,
     driver. A centre without points stays where it is.
     """
     spark = incidents_df.sparkSession
-    _ensure_checkpointing(spark)
+    checkpoint_dir(spark)  # fail early when no shared checkpoint folder is configured
     points = weighted_points(incidents_df).checkpoint(eager=True)
     seeds = top_k(points, [F.col("w").desc(), F.col("lat"), F.col("lon")], k).collect()
     seeds = sorted(seeds, key=lambda r: (-r["w"], r["lat"], r["lon"]))
@@ -139,7 +135,7 @@ def station_site_selection(incidents_df: DataFrame, stations: DataFrame, k: int
     Returns ``step, lat, lon, mean_distance_km`` (mean nearest-site distance after the step).
     """
     spark = incidents_df.sparkSession
-    _ensure_checkpointing(spark)
+    checkpoint_dir(spark)  # fail early when no shared checkpoint folder is configured
     demand = (with_nearest_station(weighted_points(incidents_df), stations)
               .select("lat", "lon", "w", F.col("nearest_distance_km").alias("d"))
               .checkpoint(eager=True))

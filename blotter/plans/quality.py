@@ -20,10 +20,6 @@ from blotter.sources.readers import RawTables
 from blotter.sources.sinks import write_new_table
 
 
-def _unpivot(df: DataFrame, ids, names, var: str, value: str) -> DataFrame:
-    return df.unpivot(ids, names, var, value)
-
-
 def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per table and column: position, name, Spark SQL type name and the table's
     row count (repeated rows counted each time)."""
@@ -86,9 +82,9 @@ def extract_quality(extract: DataFrame, table_name: str) -> DataFrame:
         (F.col("rows") - F.col("distinct_rows")).alias("repeated_row"),
         (F.col("rows") - F.col("distinct_ids")).alias("repeated_dr_no"),
         *[F.col(name) for name in flags])
-    long = _unpivot(measures.select(*[F.coalesce(F.col(r), F.lit(0)).cast("bigint").alias(r)
-                                      for r in QUALITY_RULES]),
-                    [], list(QUALITY_RULES), "rule", "row_count")
+    long = (measures.select(*[F.coalesce(F.col(r), F.lit(0)).cast("bigint").alias(r)
+                              for r in QUALITY_RULES])
+            .unpivot([], list(QUALITY_RULES), "rule", "row_count"))
     return long.select(F.lit(table_name).alias("table_name"), "rule", "row_count")
 
 
@@ -216,7 +212,7 @@ def ingest_control_totals(history: DataFrame, recent: DataFrame) -> DataFrame:
         count_as("merged_rows"))
     typed = totals.select(*[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m)
                             for m in CONTROL_MEASURES])
-    return _unpivot(typed, [], list(CONTROL_MEASURES), "measure", "value")
+    return typed.unpivot([], list(CONTROL_MEASURES), "measure", "value")
 
 
 def run_ingest_control_totals(spark: SparkSession, folder: str) -> DataFrame:
