@@ -99,14 +99,24 @@ def zip_incomes(income: DataFrame) -> DataFrame:
             .groupBy("zip_code").agg(F.max("income").alias("income")))
 
 
-def ingest_incidents(history: DataFrame, recent: DataFrame, target: str) -> bool:
+YEAR_PARTITION = "occ_year"
+
+
+def ingest_incidents(history: DataFrame, recent: DataFrame, target: str,
+                     partition_by_year: bool = False) -> bool:
     """Store the merged incident table at ``target`` unless it is already there.
 
     Rows are sorted by occurrence date within each file, so Parquet row-group statistics let
-    later date-range filters skip most of the table. Returns True when this call wrote it.
+    later date-range filters skip most of the table. With ``partition_by_year`` the table
+    also gets an ``occ_year`` partition column, so a filter on it skips whole folders (the
+    stored table then has that extra column). Returns True when this call wrote it.
     """
-    merged = merge_extracts(history, recent).sortWithinPartitions("date_occ")
-    return write_table_once(merged, target)
+    merged = merge_extracts(history, recent)
+    if partition_by_year:
+        merged = merged.withColumn(YEAR_PARTITION, F.year("date_occ"))
+        return write_table_once(merged.sortWithinPartitions(YEAR_PARTITION, "date_occ"),
+                                target, partition_by=[YEAR_PARTITION])
+    return write_table_once(merged.sortWithinPartitions("date_occ"), target)
 
 
 def ingest_lookup(typed: DataFrame, target: str) -> None:
