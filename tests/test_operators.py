@@ -159,3 +159,23 @@ def test_pairs_within_equals_brute_force(spark):
         "lat", "lon", "blat", "blon", "r", haversine_km("lat", "lon", "blat", "blon").alias("d"))
     want = {(r.lat, r.lon, r.blat, r.blon) for r in spark_d.where("d < r").collect()}
     assert got == want
+
+
+def test_nearest_site_switches_to_grid_above_the_literal_bound(spark):
+    rng = random.Random(5)
+    sites = [(i, f"S{i}", round(rng.uniform(33.8, 34.3), 4), round(rng.uniform(-118.6, -118.2), 4))
+             for i in range(1, 40)]
+    points = [(round(rng.uniform(33.7, 34.4), 4), round(rng.uniform(-118.7, -118.1), 4))
+              for _ in range(150)] + [(None, -118.3)]
+    pdf = spark.createDataFrame(points, "lat double, lon double")
+    sdf = spark.createDataFrame(sites, SITES_SCHEMA)
+    got = nearest.nearest_site(pdf, sdf, max_literal_sites=5).collect()
+    want = brute_nearest(points, sites)
+    assert len(got) == len(points)
+    for r in got:
+        expected = want[(r.lat, r.lon)]
+        if expected is None:
+            assert r.nearest_precinct is None
+        else:
+            assert r.nearest_precinct == expected[1]
+            assert math.isclose(r.nearest_distance_km, expected[0], rel_tol=1e-12)
