@@ -1,12 +1,19 @@
 """Nearest site for every point, without pairing points with sites in a join.
 
 A station list is small and does not grow with the incidents. When its size is proven to be
-within a bound, the sites become literals in the query plan and each point takes the
-nearest, ties going to the lower site key, and no fact row is shuffled. Up to ``MAX_UNROLLED_SITES`` sites each distance
-is its own double expression, compiled by whole-stage code generation with the point's
-trigonometry shared, and the nearest is picked with ``least`` and a ``CASE``; up to ``MAX_LITERAL_SITES`` it is
-``array_min`` over a literal array (higher-order functions are interpreted, so slower per
-row). Above that bound the search runs as a grid join on Spark (:mod:`blotter.operators.grid`).
+within a bound (``MAX_LITERAL_SITES``), the sites become literals in the query plan and each
+point takes the nearest one, ties going to the lower site key; no fact row is shuffled.
+Two formulations exist:
+
+* per-site expressions (up to ``MAX_UNROLLED_SITES`` sites): each distance is a compact
+  expression, the nearest is ``least`` over them and its site the first position holding
+  that distance. Whole-stage code generation compiles it, so it is the fast choice per row;
+* one ``array_min`` over a literal array of sites: a small plan, interpreted per row, the
+  cheaper choice when the rows are few (distinct points) and planning dominates.
+
+The result passes through ``observe``, which keeps the optimizer from pushing filters on the
+distance below the search or copying the search into later expressions. Above the literal
+bound the search runs as an exact grid join (:mod:`blotter.operators.grid`).
 """
 
 from __future__ import annotations
