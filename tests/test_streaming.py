@@ -72,3 +72,21 @@ def test_replayed_batch_changes_nothing(spark, small, scratch):
     first = as_set(table.read(spark))
     table.apply_batch(batch, 0)
     assert as_set(table.read(spark)) == first
+
+
+def test_csv_deliveries_are_read_by_position(spark, small, scratch):
+    from blotter.streaming.incidents import IncidentTable, both_extracts
+    raw = RawTables(spark, small)
+    landing_h, landing_r = os.path.join(scratch, "csv_h"), os.path.join(scratch, "csv_r")
+    for df, folder in ((raw.stored("crime_history"), landing_h),
+                       (raw.stored("crime_recent"), landing_r)):
+        # Header names differ from the schema on purpose: columns are matched by position.
+        renamed = df.toDF(*[f"Column {i}" for i in range(len(df.columns))])
+        (renamed.coalesce(1).write.option("header", True)
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(os.path.join(folder, "delivery-1")))
+    table = IncidentTable(path=os.path.join(scratch, "csv_table"), buckets=4)
+    query = table.start(both_extracts(spark, landing_h, landing_r, fmt="csv"),
+                        checkpoint=os.path.join(scratch, "csv_checkpoint"))
+    query.awaitTermination()
+    assert as_set(table.read(spark)) == as_set(merge_extracts(raw.history, raw.recent))
