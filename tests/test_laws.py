@@ -94,3 +94,19 @@ def test_top_offences_keep_ties(spark, odd):
     assert out.where(F.col("offence_rank") > 5).count() == 0
     per_area = out.groupBy("area").count().collect()
     assert all(r["count"] >= 5 for r in per_area if r.area is not None)
+
+
+def test_table_profile_matches_the_files(spark, odd):
+    import os
+
+    import pyarrow.parquet as pq
+    spark_names = {"string": "string", "int64": "bigint", "int32": "int", "double": "double"}
+    rows = quality.run_table_profile(spark, odd).collect()
+    for name in {r.table_name for r in rows}:
+        meta = pq.ParquetFile(os.path.join(odd, f"{name}.parquet"))
+        schema = meta.schema_arrow
+        got = sorted((r.column_position, r.column_name, r.data_type, r.row_count)
+                     for r in rows if r.table_name == name)
+        want = sorted((i + 1, f.name, spark_names[str(f.type)], meta.metadata.num_rows)
+                      for i, f in enumerate(schema))
+        assert got == want
