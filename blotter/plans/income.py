@@ -233,3 +233,49 @@ SELECT z.zip_code, z.income, CAST(rank() OVER (ORDER BY z.income DESC) AS BIGINT
        COALESCE(p.n, 0) AS incident_count
 FROM zip_income z LEFT JOIN per_zip p ON z.zip_code = p.zipcode
 ORDER BY income_rank, zip_code""")
+
+
+def incidents_by_income_band(incidents_df: DataFrame, geocodes: DataFrame, income: DataFrame,
+                             bands: int = 5) -> DataFrame:
+    """Per year of occurrence and income band of the ZIP code (1 lowest to ``bands``
+    highest, equal-count bands of the ZIPs with an income, ties ordered by ZIP text): the
+    ZIPs in the band, the geocoded incidents in them and incidents per ZIP.
+
+    Bands are assigned over the per-ZIP income table, which is bounded by the number of ZIP
+    codes; incidents reach ZIPs through per-point counts as in the other ZIP analyses.
+    """
+    zips = zip_incomes(income)
+    banded = bounded_broadcast(
+        zips.withColumn("income_band", F.ntile(bands).over(
+            Window.orderBy(F.col("income"), F.col("zip_code"))).cast("bigint")), MAX_ZIPS)
+    zips_per_band = banded.groupBy("income_band").agg(F.count(F.lit(1)).alias("zip_count"))
+    rows = (incidents_df.where(F.col("date_occ").isNotNull())
+            .select(year_of("date_occ").alias("year"), "lat", "lon"))
+    per_zip = counts_per_zip(rows, geocodes, ["year"])
+    joined = per_zip.join(banded, per_zip["zipcode"] == banded["zip_code"])
+    per_band = joined.groupBy("year", "income_band").agg(
+        F.sum("n").cast("bigint").alias("incident_count"))
+    return (per_band.join(zips_per_band, "income_band")
+            .select("year", "income_band", "zip_count", "incident_count",
+                    (F.col("incident_count") / F.col("zip_count")).alias("incidents_per_zip"))
+            .orderBy("year", "income_band"))
+
+
+def run_incidents_by_income_band(spark: SparkSession, folder: str) -> DataFrame:
+    return incidents_by_income_band(*_inputs(spark, folder, ["date_occ", "lat", "lon"]))
+
+
+INCIDENTS_BY_INCOME_BAND_SQL = reference_sql("""
+, zip_income AS (SELECT zip_code, max(income) AS income FROM income
+                 WHERE income IS NOT NULL GROUP BY zip_code),
+banded AS (SELECT zip_code, CAST(ntile(5) OVER (ORDER BY income, zip_code) AS BIGINT)
+                  AS income_band FROM zip_income),
+zips_per_band AS (SELECT income_band, count(*) AS zip_count FROM banded GROUP BY 1),
+joined AS (SELECT CAST(year(i.date_occ) AS BIGINT) AS year, b.income_band
+           FROM incidents i JOIN geocodes g ON i.lat = g.lat AND i.lon = g.lon
+           JOIN banded b ON g.zipcode = b.zip_code
+           WHERE i.date_occ IS NOT NULL)
+SELECT j.year, j.income_band, z.zip_count, count(*) AS incident_count,
+       count(*)::DOUBLE / z.zip_count AS incidents_per_zip
+FROM joined j JOIN zips_per_band z USING (income_band)
+GROUP BY j.year, j.income_band, z.zip_count ORDER BY j.year, j.income_band""")

@@ -30,6 +30,7 @@ CASES = [
     (income.run_income_extreme_zips, income.INCOME_EXTREME_ZIPS_SQL),
     (income.run_income_parse_report, income.INCOME_PARSE_REPORT_SQL),
     (income.run_zip_income_incident_counts, income.ZIP_INCOME_INCIDENT_COUNTS_SQL),
+    (income.run_incidents_by_income_band, income.INCIDENTS_BY_INCOME_BAND_SQL),
     (stations.run_assigned_distance_by_year, stations.ASSIGNED_DISTANCE_BY_YEAR_SQL),
     (stations.run_assigned_distance_by_division, stations.ASSIGNED_DISTANCE_BY_DIVISION_SQL),
     (stations.run_nearest_distance_by_year, stations.NEAREST_DISTANCE_BY_YEAR_SQL),
