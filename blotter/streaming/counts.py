@@ -29,12 +29,15 @@ def maintain(spark: SparkSession, history_path: str, recent_path: str, base: str
              max_files_per_trigger: int | None = 1) -> IncidentTable:
     """Run the incident stream to completion over the files present now.
 
-    ``base`` holds the table, its rollups and the stream checkpoint; calling again with the
-    same ``base`` resumes from the checkpoint and processes only new files.
+    ``base`` holds the table, its rollups, the stream checkpoint and, per rollup, a change
+    log (``changes_<name>``, partitioned by batch id) holding after each batch the new counts
+    of the keys that batch changed; calling again with the same ``base`` resumes from the
+    checkpoint and processes only new files.
     """
     table = IncidentTable(
         path=f"{base}/incidents", buckets=buckets,
-        rollups={name: Rollup(path=f"{base}/rollup_{name}", **spec)
+        rollups={name: Rollup(path=f"{base}/rollup_{name}",
+                              changes_path=f"{base}/changes_{name}", **spec)
                  for name, spec in (rollups or {}).items()})
     stream = both_extracts(spark, history_path, recent_path,
                            max_files_per_trigger=max_files_per_trigger)

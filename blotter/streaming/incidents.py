@@ -70,6 +70,13 @@ class Rollup:
     path: str
     keys: dict[str, Callable[[], Column]]
     where: Callable[[], Column] | None = None
+    changes_path: str | None = None
+
+    def key_columns(self, rows: DataFrame) -> DataFrame:
+        """The rollup keys of ``rows`` that pass the filter."""
+        if self.where is not None:
+            rows = rows.where(self.where())
+        return rows.select(*[f().alias(n) for n, f in self.keys.items()])
 
     def per_bucket(self, rows: DataFrame) -> DataFrame:
         """Counts per bucket and keys of ``rows``. Every bucket present in ``rows`` gets at
@@ -117,6 +124,13 @@ class IncidentTable:
                       .select(*columns))
             candidates = stored.unionByName(candidates)
         others = [c for c in S.INCIDENT_COLUMNS if c != "dr_no"]
+        previous = None
+        if path_exists(spark, self.path) and any(r.changes_path for r in self.rollups.values()):
+            # Stored versions of the batch's report numbers, before the merge replaces them:
+            # their keys lose a count when a newer copy moves the incident elsewhere.
+            previous = (spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched))
+                        .join(incoming.select("dr_no"), "dr_no", "left_semi")
+                        .select(*columns).checkpoint(eager=True))
         merged = (candidates.groupBy("dr_no", BUCKET)
                   .agg(F.min(F.struct(SOURCE_RANK, *others)).alias("_pick"))
                   .select("dr_no", *[F.col("_pick")[c].alias(c) for c in others],
@@ -129,6 +143,30 @@ class IncidentTable:
             (rollup.per_bucket(parsed).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy(BUCKET).parquet(rollup.path))
+            if rollup.changes_path:
+                versions = incoming.select(*columns)
+                if previous is not None:
+                    versions = versions.unionByName(previous)
+                affected = rollup.key_columns(parse_dates(versions)).distinct()
+                self._emit_changes(spark, rollup, affected, batch_id)
+
+    @staticmethod
+    def _emit_changes(spark: SparkSession, rollup: Rollup, affected: DataFrame,
+                      batch_id: int) -> None:
+        """Write the current totals of the keys a batch touched (zero when a key lost its
+        last incident) under ``batch_id``; a replayed batch overwrites its own rows."""
+        totals = spark.read.parquet(rollup.path).groupBy(*rollup.keys).agg(
+            F.sum("incident_count").cast("bigint").alias("incident_count"))
+        condition = None
+        for name in rollup.keys:
+            eq = affected[name].eqNullSafe(totals[name])
+            condition = eq if condition is None else condition & eq
+        changed = (affected.join(totals, condition, "left")
+                   .select(*[affected[n] for n in rollup.keys],
+                           F.coalesce(totals["incident_count"], F.lit(0)).alias("incident_count"))
+                   .withColumn("batch_id", F.lit(int(batch_id))))
+        (changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(rollup.changes_path))
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True,
               processing_time: str | None = None):

@@ -90,3 +90,35 @@ def test_csv_deliveries_are_read_by_position(spark, small, scratch):
                         checkpoint=os.path.join(scratch, "csv_checkpoint"))
     query.awaitTermination()
     assert as_set(table.read(spark)) == as_set(merge_extracts(raw.history, raw.recent))
+
+
+def test_change_log_reports_counts_that_late_rows_change(spark, small, scratch):
+    raw = RawTables(spark, small)
+    history = raw.history.select(*S.INCIDENT_COLUMNS)
+    recent = raw.recent.select(*S.INCIDENT_COLUMNS)
+    landing_h, landing_r = os.path.join(scratch, "lh"), os.path.join(scratch, "lr")
+    os.makedirs(landing_h)
+    os.makedirs(landing_r)
+    land(history, landing_h, "part-a")
+    base = os.path.join(scratch, "log")
+    rollups = {"daily": {"keys": DAILY_AREA_KEYS}}
+    maintain(spark, landing_h, landing_r, base, rollups, buckets=4)
+    # Late rows: the newer extract arrives afterwards and changes some days' counts.
+    land(recent, landing_r, "part-a")
+    table = maintain(spark, landing_h, landing_r, base, rollups, buckets=4)
+    log = spark.read.parquet(os.path.join(base, "changes_daily"))
+    last = log.agg(F.max("batch_id")).first()[0]
+    changed = {(r.area, r.day): r.incident_count
+               for r in log.where(F.col("batch_id") == last).collect()}
+    totals = {(r.area, r.day): r.incident_count
+              for r in table.rollups["daily"].totals(spark).collect()}
+    batch = merge_extracts(history, recent)
+    touched = {(r.area, r.date_occ) for r in parse_new_versions(spark, recent)}
+    assert touched <= set(changed)
+    for key, count in changed.items():
+        assert totals.get(key, 0) == count
+    assert sum(totals.values()) == batch.count()
+
+
+def parse_new_versions(spark, recent):
+    return merge_extracts(recent.limit(0), recent).select("area", "date_occ").collect()
