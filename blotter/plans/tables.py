@@ -78,6 +78,17 @@ def store_incident_base(history: DataFrame, target: str, buckets: int = 64) -> b
                             partition_by=[BUCKET])
 
 
+def require_incident_table(spark: SparkSession, target: str, extra_columns) -> None:
+    """Refuse to rewrite partitions of anything but a committed incident table with the
+    expected columns, so that a mistaken path is never overwritten."""
+    if not is_complete_table(spark, target):
+        raise ValueError(f"{target} is not a committed table")
+    expected = list(S.INCIDENT_COLUMNS) + list(extra_columns)
+    found = spark.read.parquet(target).columns
+    if sorted(found) != sorted(expected):
+        raise ValueError(f"{target} does not hold an incident table: columns {found}")
+
+
 def merge_incidents(target: str, updates: DataFrame, buckets: int = 64) -> None:
     """Merge ``updates`` (one row per report number, dates parsed) into the stored table:
     each report number they hold replaces the stored row, new ones are inserted, and the
@@ -90,6 +101,7 @@ def merge_incidents(target: str, updates: DataFrame, buckets: int = 64) -> None:
     across partitions on plain file systems.
     """
     spark = updates.sparkSession
+    require_incident_table(spark, target, [BUCKET])
     keyed = updates.withColumn(BUCKET, bucket_of("dr_no", buckets))
     touched = sorted(r[0] for r in keyed.select(BUCKET).distinct().collect())
     if not touched:

@@ -120,6 +120,9 @@ class IncidentTable:
                    BUCKET]
         candidates = incoming.select(*columns)
         if path_exists(spark, self.path):
+            found = spark.read.parquet(self.path).columns
+            if sorted(found) != sorted(columns):
+                raise ValueError(f"{self.path} does not hold a streamed incident table")
             stored = (spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched))
                       .select(*columns))
             candidates = stored.unionByName(candidates)

@@ -110,3 +110,13 @@ def test_table_profile_matches_the_files(spark, odd):
         want = sorted((i + 1, f.name, spark_names[str(f.type)], meta.metadata.num_rows)
                       for i, f in enumerate(schema))
         assert got == want
+
+
+def test_upsert_refuses_a_foreign_table(spark, scratch):
+    import pytest
+    from blotter.plans.tables import merge_incidents
+    target = f"{scratch}/foreign"
+    spark.range(5).write.parquet(target)
+    with pytest.raises(ValueError):
+        merge_incidents(target, spark.range(1).selectExpr("cast(id as string) as dr_no"))
+    assert spark.read.parquet(target).count() == 5
