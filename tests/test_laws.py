@@ -120,3 +120,13 @@ def test_upsert_refuses_a_foreign_table(spark, scratch):
     with pytest.raises(ValueError):
         merge_incidents(target, spark.range(1).selectExpr("cast(id as string) as dr_no"))
     assert spark.read.parquet(target).count() == 5
+
+
+def test_fact_table_columns_and_one_row_per_incident(spark, odd):
+    from blotter.plans.tables import FACT_COLUMNS, run_incident_fact_table
+    facts = run_incident_fact_table(spark, odd)
+    assert facts.columns == FACT_COLUMNS
+    assert facts.count() == distinct_ids(spark, odd)
+    unlocated = facts.where(F.col("nearest_precinct").isNull())
+    assert unlocated.where(F.col("nearest_distance_km").isNotNull()
+                           | F.col("assigned_distance_km").isNotNull()).count() == 0
