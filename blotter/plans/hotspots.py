@@ -84,6 +84,7 @@ def incident_hotspot_clusters(incidents_df: DataFrame, k: int = 8,
     spark = incidents_df.sparkSession
     checkpoint_dir(spark)  # fail early when no shared checkpoint folder is configured
     points = weighted_points(incidents_df).checkpoint(eager=True)
+    # k rows: the seeds are the k hottest points.
     seeds = top_k(points, [F.col("w").desc(), F.col("lat"), F.col("lon")], k).collect()
     seeds = sorted(seeds, key=lambda r: (-r["w"], r["lat"], r["lon"]))
     centres = [(r["lat"], r["lon"]) for r in seeds]
@@ -96,6 +97,7 @@ def incident_hotspot_clusters(incidents_df: DataFrame, k: int = 8,
         current = _assign(centres)
         changed = (F.lit(1) if previous is None
                    else F.when(_assign(previous) != current, 1).otherwise(0))
+        # One row per cluster comes back: k rows per round.
         stats = (points.withColumn("cluster", current)
                  .groupBy("cluster")
                  .agg(F.sum(F.col("w") * F.col("lat")).alias("slat"),

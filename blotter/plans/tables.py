@@ -103,6 +103,7 @@ def merge_incidents(target: str, updates: DataFrame, buckets: int = 64) -> None:
     spark = updates.sparkSession
     require_incident_table(spark, target, [BUCKET])
     keyed = updates.withColumn(BUCKET, bucket_of("dr_no", buckets))
+    # At most ``buckets`` ids come back.
     touched = sorted(r[0] for r in keyed.select(BUCKET).distinct().collect())
     if not touched:
         return

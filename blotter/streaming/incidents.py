@@ -113,6 +113,7 @@ class IncidentTable:
         spark = batch.sparkSession
         incoming = collapse_copies(batch, S.INCIDENT_COLUMNS, keep_rank=True)
         incoming = incoming.withColumn(BUCKET, self._bucket())
+        # At most ``buckets`` ids come back.
         touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
         if not touched:
             return
