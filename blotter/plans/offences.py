@@ -233,3 +233,40 @@ SELECT {DESCENT_SQL.format(c='vict_descent')} AS descent,
             ELSE 'unknown' END AS age_band,
        count(*) AS incident_count
 FROM incidents GROUP BY 1, 2 ORDER BY 1, 2""")
+
+
+OFFENCE_CODE_COLUMNS = ("crm_cd_1", "crm_cd_2", "crm_cd_3", "crm_cd_4")
+
+
+def co_reported_offences(incidents_df: DataFrame) -> DataFrame:
+    """Pairs of offence codes reported together on one incident, with how many incidents
+    carry both.
+
+    An incident lists up to four offence codes; its distinct non-NULL codes form at most six
+    pairs (lower code first), so the pairs per incident are bounded by construction.
+    Order: incident_count descending, then the codes.
+    """
+    codes = F.array_sort(F.array_distinct(F.filter(
+        F.array(*[F.col(c) for c in OFFENCE_CODE_COLUMNS]), lambda x: x.isNotNull())))
+    slots = len(OFFENCE_CODE_COLUMNS)
+    # Every position pair (i < j) of the sorted codes; positions past the end read NULL.
+    pairs = F.array(*[F.struct(F.get(codes, i).alias("code_a"), F.get(codes, j).alias("code_b"))
+                      for i in range(slots) for j in range(i + 1, slots)])
+    exploded = (incidents_df.select(F.explode(pairs).alias("pair")).select("pair.*")
+                .where(F.col("code_b").isNotNull()))
+    return (exploded.groupBy("code_a", "code_b").agg(count_as())
+            .orderBy(F.col("incident_count").desc(), F.col("code_a"), F.col("code_b")))
+
+
+def run_co_reported_offences(spark: SparkSession, folder: str) -> DataFrame:
+    return co_reported_offences(_raw_incidents(spark, folder, list(OFFENCE_CODE_COLUMNS)))
+
+
+CO_REPORTED_OFFENCES_SQL = reference_sql("""
+, codes AS (SELECT dr_no, code FROM incidents,
+            unnest([crm_cd_1, crm_cd_2, crm_cd_3, crm_cd_4]) AS t(code)
+            WHERE code IS NOT NULL GROUP BY dr_no, code),
+pairs AS (SELECT a.dr_no, a.code AS code_a, b.code AS code_b
+          FROM codes a JOIN codes b ON a.dr_no = b.dr_no AND a.code < b.code)
+SELECT code_a, code_b, count(*) AS incident_count FROM pairs
+GROUP BY code_a, code_b ORDER BY incident_count DESC, code_a, code_b""")

@@ -49,6 +49,7 @@ CASES = [
     (offences.run_weapon_code_prefix_count, offences.WEAPON_CODE_PREFIX_COUNT_SQL),
     (offences.run_victim_sex_by_offence, offences.VICTIM_SEX_BY_OFFENCE_SQL),
     (offences.run_victim_age_profile_by_descent, offences.VICTIM_AGE_PROFILE_BY_DESCENT_SQL),
+    (offences.run_co_reported_offences, offences.CO_REPORTED_OFFENCES_SQL),
     (geocoding.run_incident_zip_enrichment, geocoding.INCIDENT_ZIP_ENRICHMENT_SQL),
     (geocoding.run_ambiguous_geocodes, geocoding.AMBIGUOUS_GEOCODES_SQL),
     (geocoding.run_geocode_coverage_by_area, geocoding.GEOCODE_COVERAGE_BY_AREA_SQL),
