@@ -65,8 +65,13 @@ def merge_extracts(history: DataFrame, recent: DataFrame, columns=None) -> DataF
 
 
 def incidents(raw, columns=None) -> DataFrame:
-    """The incident table of a :class:`~blotter.sources.readers.RawTables`."""
-    return merge_extracts(raw.history, raw.recent, columns)
+    """The incident table of a :class:`~blotter.sources.readers.RawTables`: read from its
+    stored incident table when it names one (only ``columns`` are scanned, and filters
+    reach the Parquet scan), otherwise merged from the two extracts."""
+    wanted = list(columns) if columns else list(S.INCIDENT_COLUMNS)
+    if raw.incidents_table:
+        return raw.spark.read.parquet(raw.incidents_table).select(*wanted)
+    return merge_extracts(raw.history, raw.recent, wanted)
 
 
 def typed_geocodes(raw: DataFrame) -> DataFrame:

@@ -63,17 +63,31 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+# Session setting naming a stored, already merged incident table (see ``ingest_incidents``).
+INCIDENTS_TABLE_SETTING = "blotter.incidents.table"
+
+
 @dataclass
 class RawTables:
     """The five raw inputs of one folder, read lazily.
 
     ``fmt`` is ``parquet`` (one ``<name>.parquet`` per table) or ``csv`` (one ``<name>.csv``
     file or folder per table, as the source systems deliver them).
+
+    ``incidents_table`` names a stored incident table written by ``ingest_incidents``; when
+    it is set (directly or through the session setting ``blotter.incidents.table``), jobs
+    read incidents from it instead of merging the two extracts again, which saves the
+    merge's shuffle on every job.
     """
 
     spark: SparkSession
     folder: str
     fmt: str = "parquet"
+    incidents_table: str | None = None
+
+    def __post_init__(self):
+        if self.incidents_table is None:
+            self.incidents_table = self.spark.conf.get(INCIDENTS_TABLE_SETTING, None) or None
 
     def _path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.{self.fmt}"
