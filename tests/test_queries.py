@@ -93,3 +93,25 @@ def test_results_are_ordered_as_documented(spark, small):
     rows, _ = duckdb_rows(small, stations.NEAREST_DISTANCE_BY_DIVISION_SQL)
     assert_same_rows(stations.run_nearest_distance_by_division(spark, small), rows,
                      ordered=True)
+
+
+@pytest.fixture(scope="module")
+def stored_small(spark, small, tmp_path_factory):
+    from blotter.sources.ingest import ingest_incidents
+    from blotter.sources.readers import RawTables
+    target = str(tmp_path_factory.mktemp("stored") / "incidents")
+    raw = RawTables(spark, small)
+    ingest_incidents(raw.history, raw.recent, target, partition_by_year=True)
+    return target
+
+
+@pytest.mark.parametrize("run, sql", CASES, ids=IDS)
+def test_matches_reference_sql_from_stored_table(spark, small, stored_small, run, sql):
+    from blotter.sources.readers import INCIDENTS_TABLE_SETTING
+    rows, columns = duckdb_rows(small, sql)
+    spark.conf.set(INCIDENTS_TABLE_SETTING, stored_small)
+    try:
+        result = run(spark, small)
+        assert_same_rows(result, rows, columns)
+    finally:
+        spark.conf.unset(INCIDENTS_TABLE_SETTING)
