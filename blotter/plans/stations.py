@@ -130,18 +130,22 @@ def _inputs(spark: SparkSession, folder: str, columns=_COLUMNS):
 
 
 def run_assigned_distance_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year, firearm incidents and their mean distance to the station of their area."""
     return distance_summary(*_inputs(spark, folder), "firearm", "assigned", "year")
 
 
 def run_assigned_distance_by_division(spark: SparkSession, folder: str) -> DataFrame:
+    """Per assigned station, incidents with any weapon and their mean distance to it."""
     return distance_summary(*_inputs(spark, folder), "weapon", "assigned", "division")
 
 
 def run_nearest_distance_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year, firearm incidents and their mean distance to the nearest station."""
     return distance_summary(*_inputs(spark, folder), "firearm", "nearest", "year")
 
 
 def run_nearest_distance_by_division(spark: SparkSession, folder: str) -> DataFrame:
+    """Per nearest station, incidents with any weapon and their mean distance to it."""
     return distance_summary(*_inputs(spark, folder), "weapon", "nearest", "division")
 
 

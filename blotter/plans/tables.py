@@ -47,14 +47,17 @@ def _ingest(spark: SparkSession, typed: DataFrame, label: str) -> DataFrame:
 
 
 def run_ingest_geocodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the typed reverse-geocoding table (fails if the target exists)."""
     return _ingest(spark, typed_geocodes(RawTables(spark, folder).geocodes), "geocodes")
 
 
 def run_ingest_income(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the typed ZIP income table with incomes parsed from currency text."""
     return _ingest(spark, typed_income(RawTables(spark, folder).income), "income")
 
 
 def run_ingest_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the typed police station table."""
     return _ingest(spark, typed_stations(RawTables(spark, folder).stations), "stations")
 
 

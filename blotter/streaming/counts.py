@@ -51,6 +51,7 @@ def _paths(folder: str):
 
 
 def run_streaming_incident_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the merged incident table current from both extracts read as file streams."""
     table = maintain(spark, *_paths(folder), scratch_path(spark, "stream-ingest"))
     return table.read(spark)
 
