@@ -17,7 +17,7 @@ from blotter.plans.common import count_as, reference_sql
 from blotter.sources import schemas as S
 from blotter.sources.ingest import incidents
 from blotter.sources.readers import RawTables
-from blotter.sources.sinks import write_new_table
+from blotter.sources.sinks import write_table_once
 
 
 def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
@@ -259,10 +259,12 @@ def quarantine_invalid_incidents(incidents_df: DataFrame, valid_target: str,
 
     The classified table is checkpointed once, so both writes read the same rows and the
     merge behind ``incidents_df`` runs once; every incident lands in exactly one table.
+    Each table is written only if it is not already complete, so a rerun after a stop
+    between the two writes finishes the missing one.
     """
     classified = with_failed_rules(incidents_df).checkpoint(eager=True)
-    write_new_table(classified.where(F.size("reasons") == 0).drop("reasons"), valid_target)
-    write_new_table(classified.where(F.size("reasons") > 0), quarantine_target)
+    write_table_once(classified.where(F.size("reasons") == 0).drop("reasons"), valid_target)
+    write_table_once(classified.where(F.size("reasons") > 0), quarantine_target)
     stored = incidents_df.sparkSession.read.parquet(quarantine_target)
     return stored.select("dr_no", F.explode("reasons").alias("reason"))
 
