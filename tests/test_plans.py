@@ -52,3 +52,10 @@ def test_nearest_station_needs_no_join_and_assigned_is_broadcast(spark, small):
     assigned = plan_text(stations.run_assigned_distance_by_division(spark, small))
     assert "BroadcastHashJoin" in assigned
     assert typed_stations(raw.stations).count() == 21
+
+
+def test_top_n_ranks_are_limited_before_the_window_shuffle(spark, small):
+    from blotter.plans import offences
+    for run in (calendar.run_peak_months, offences.run_top_offences_by_area,
+                offences.run_premise_rank_by_year):
+        assert plan_text(run(spark, small)).count("WindowGroupLimit") >= 2
