@@ -65,19 +65,23 @@ SELECT i.dr_no, i.lat, i.lon, g.zipcode
 FROM incidents i JOIN geocodes g ON i.lat = g.lat AND i.lon = g.lon""")
 
 
-def _physical_join(df: DataFrame) -> str:
-    """Name of the join operator in the physical plan of ``df``."""
+def _plan_summary(df: DataFrame) -> tuple[str, int]:
+    """The join operator in the physical plan of ``df`` and its number of exchanges."""
     buffer = io.StringIO()
     with contextlib.redirect_stdout(buffer):
         df.explain(mode="simple")
+    text = buffer.getvalue()
     found = re.findall(r"(BroadcastHashJoin|SortMergeJoin|ShuffledHashJoin|CartesianProduct|"
-                       r"BroadcastNestedLoopJoin)", buffer.getvalue())
-    return found[0] if found else "unknown"
+                       r"BroadcastNestedLoopJoin)", text)
+    exchanges = len(re.findall(r"Exchange (hashpartitioning|rangepartitioning|"
+                               r"SinglePartition|RoundRobinPartitioning)", text))
+    return (found[0] if found else "unknown"), exchanges
 
 
 STRATEGY_SCHEMA = T.StructType([
     T.StructField("strategy", T.StringType()),
     T.StructField("join_operator", T.StringType()),
+    T.StructField("shuffle_exchanges", T.IntegerType()),
     T.StructField("executed", T.BooleanType()),
     T.StructField("row_count", T.LongType()),
     T.StructField("row_checksum", T.LongType()),
@@ -90,7 +94,8 @@ def geocode_join_strategies(incidents_df: DataFrame, geocodes: DataFrame,
                             max_nested_loop_pairs: int = 50_000_000) -> DataFrame:
     """Run the ZIP enrichment under each forced join strategy and report what it cost.
 
-    Per strategy: the physical join operator Spark planned, the output row count, an
+    Per strategy: the physical join operator Spark planned and how many shuffle exchanges
+    its plan holds, the output row count, an
     order-insensitive checksum of the rows (equal for every strategy) and the wall time of
     computing both. The nested-loop strategy compares every incident with every geocode
     row, so it is run only while that number of pairs is within
@@ -106,14 +111,14 @@ def geocode_join_strategies(incidents_df: DataFrame, geocodes: DataFrame,
         try:
             joined = incident_zip_enrichment(points, geo, strategy)
         except ValueError:
-            results.append((strategy, "refused", False, None, None, None))
+            results.append((strategy, "refused", None, False, None, None, None))
             continue
-        operator = _physical_join(joined)
+        operator, exchanges = _plan_summary(joined)
         if strategy == "shuffle_replicate_nl":
             if pairs is None:
                 pairs = points.count() * geo.count()
             if pairs > max_nested_loop_pairs:
-                results.append((strategy, operator, False, None, None, None))
+                results.append((strategy, operator, exchanges, False, None, None, None))
                 continue
         start = time.perf_counter()
         row = joined.agg(count_as("n"),
@@ -121,7 +126,7 @@ def geocode_join_strategies(incidents_df: DataFrame, geocodes: DataFrame,
                                .cast("decimal(38,0)")).alias("h")).first()
         elapsed = time.perf_counter() - start
         checksum = int(row["h"] % (1 << 63)) if row["h"] is not None else 0
-        results.append((strategy, operator, True, int(row["n"]), checksum, elapsed))
+        results.append((strategy, operator, exchanges, True, int(row["n"]), checksum, elapsed))
     return spark.createDataFrame(results, STRATEGY_SCHEMA)
 
 

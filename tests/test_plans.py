@@ -59,3 +59,14 @@ def test_top_n_ranks_are_limited_before_the_window_shuffle(spark, small):
     for run in (calendar.run_peak_months, offences.run_top_offences_by_area,
                 offences.run_premise_rank_by_year):
         assert plan_text(run(spark, small)).count("WindowGroupLimit") >= 2
+
+
+def test_join_strategy_comparison(spark, small):
+    from blotter.plans import geocoding
+    rows = {r.strategy: r for r in geocoding.run_geocode_join_strategies(spark, small).collect()}
+    assert rows["broadcast"].join_operator == "BroadcastHashJoin"
+    assert rows["merge"].join_operator == "SortMergeJoin"
+    assert rows["shuffle_hash"].join_operator == "ShuffledHashJoin"
+    executed = [r for r in rows.values() if r.executed]
+    assert len({(r.row_count, r.row_checksum) for r in executed}) == 1
+    assert rows["merge"].shuffle_exchanges > rows["broadcast"].shuffle_exchanges
