@@ -48,9 +48,14 @@ def join_geocode(points: DataFrame, geocodes: DataFrame, strategy: str | None =
     """Attach ZIP codes by exact numeric equality of both coordinates.
 
     A point listed n times gives n rows; unmatched points drop (``how="inner"``). Both sides
-    must hold doubles parsed straight from text, never rounded.
+    must hold doubles parsed straight from text, never rounded. Without a forced strategy the
+    geocode table is broadcast when it is proven to be within the broadcast bound; otherwise
+    Spark shuffles both sides, and adaptive execution splits a partition made large by a hot
+    point.
     """
-    return points.join(with_strategy(geocodes, strategy), on=["lat", "lon"], how=how)
+    right = bounded_broadcast(geocodes) if strategy is None else with_strategy(geocodes,
+                                                                               strategy)
+    return points.join(right, on=["lat", "lon"], how=how)
 
 
 def join_assigned_site(df: DataFrame, sites: DataFrame, area_col: str = "area",
