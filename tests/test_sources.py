@@ -127,3 +127,25 @@ def test_ingest_incidents_twice_changes_nothing(spark, small, scratch):
     assert first == again
     ids = raw.history.select("dr_no").union(raw.recent.select("dr_no")).distinct().count()
     assert len(first) == ids
+
+
+def test_rerun_after_interrupted_write(spark, small, scratch):
+    raw = RawTables(spark, small)
+    target = os.path.join(scratch, "incidents")
+    # What a killed run leaves behind: a staging folder beside the target, never the target.
+    leftover = f"{target}._staging-killed"
+    spark.range(3).write.parquet(leftover)
+    os.remove(os.path.join(leftover, "_SUCCESS"))
+    assert ingest_incidents(raw.history, raw.recent, target) is True
+    ids = raw.history.select("dr_no").union(raw.recent.select("dr_no")).distinct().count()
+    assert spark.read.parquet(target).count() == ids
+    assert os.path.isdir(leftover)
+
+
+def test_uncommitted_folder_at_target_is_reported_not_removed(spark, scratch):
+    target = os.path.join(scratch, "half")
+    spark.range(3).write.parquet(target)
+    os.remove(os.path.join(target, "_SUCCESS"))
+    with pytest.raises(RuntimeError):
+        write_table_once(spark.range(5), target)
+    assert spark.read.parquet(target).count() == 3
