@@ -70,7 +70,12 @@ def incidents(raw, columns=None) -> DataFrame:
     reach the Parquet scan), otherwise merged from the two extracts."""
     wanted = list(columns) if columns else list(S.INCIDENT_COLUMNS)
     if raw.incidents_table:
-        return raw.spark.read.parquet(raw.incidents_table).select(*wanted)
+        stored = raw.spark.read.parquet(raw.incidents_table)
+        missing = [c for c in wanted if c not in stored.columns]
+        if missing:
+            raise ValueError(f"{raw.incidents_table} is not an incident table; "
+                             f"missing columns {missing}")
+        return stored.select(*wanted)
     return merge_extracts(raw.history, raw.recent, wanted)
 
 
