@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blotter.operators.joins import JOIN_STRATEGIES, join_geocode
+from blotter.operators.joins import JOIN_STRATEGIES, bounded_broadcast, join_geocode
 from blotter.plans.common import LOCATED_SQL, count_as, located, reference_sql
 from blotter.sources.ingest import incidents, typed_geocodes
 from blotter.sources.readers import RawTables
@@ -167,7 +167,7 @@ def geocode_coverage_by_area(incidents_df: DataFrame, geocodes: DataFrame) -> Da
     per_point = located(incidents_df).groupBy("area", "lat", "lon").agg(count_as("n"))
     coded = (geocodes.where(F.col("zipcode").isNotNull()).select("lat", "lon").distinct()
              .withColumn("_coded", F.lit(True)))
-    joined = per_point.join(coded, ["lat", "lon"], "left")
+    joined = per_point.join(bounded_broadcast(coded), ["lat", "lon"], "left")
     out = joined.groupBy("area").agg(
         F.sum("n").cast("bigint").alias("located_count"),
         F.coalesce(F.sum(F.when(F.col("_coded"), F.col("n"))), F.lit(0)).cast("bigint")

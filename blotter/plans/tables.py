@@ -165,7 +165,7 @@ def incident_facts(incidents_df: DataFrame, geocodes: DataFrame, income: DataFra
                         .select("precinct", "s.division", "s.lat", "s.lon"))
     rows = incidents_df.select("dr_no", "date_occ", "time_occ", "area", "vict_descent",
                                "lat", "lon")
-    rows = rows.join(point_zip, ["lat", "lon"], "left")
+    rows = rows.join(bounded_broadcast(point_zip), ["lat", "lon"], "left")
     rows = rows.join(incomes, rows["zipcode"] == incomes["zip_code"], "left").drop("zip_code")
     rows = with_assigned_station(rows, one_per_precinct, how="left")
     rows = with_nearest_station(rows, stations)
