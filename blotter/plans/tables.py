@@ -151,10 +151,12 @@ def incident_facts(incidents_df: DataFrame, geocodes: DataFrame, income: DataFra
     """One enriched row per incident: time parts, labels, ZIP and its income, and the
     assigned and nearest stations with distances.
 
-    The ZIP is the lowest ZIP text listed at the incident's exact point, so the geocode
-    table is first reduced to one row per point and cannot multiply incidents. Stations are
-    reduced to one per precinct for the same reason. Distances and the nearest station are
-    NULL for incidents without a usable point.
+    Everything that depends only on the point is computed once per distinct incident point
+    and attached with one join: the ZIP (the lowest ZIP text listed at the exact point, so
+    the geocode table cannot multiply incidents) and the nearest station (searched per
+    point rather than per incident). Stations are reduced to one per precinct for the
+    assigned lookup. Distances and the nearest station are NULL for incidents without a
+    usable point.
     """
     point_zip = (geocodes.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
                  .groupBy("lat", "lon").agg(F.min("zipcode").alias("zipcode")))
@@ -165,10 +167,15 @@ def incident_facts(incidents_df: DataFrame, geocodes: DataFrame, income: DataFra
                         .select("precinct", "s.division", "s.lat", "s.lon"))
     rows = incidents_df.select("dr_no", "date_occ", "time_occ", "area", "vict_descent",
                                "lat", "lon")
-    rows = rows.join(bounded_broadcast(point_zip), ["lat", "lon"], "left")
+    points = (rows.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+              .select("lat", "lon").distinct())
+    per_point = with_nearest_station(points.join(point_zip, ["lat", "lon"], "left"), stations,
+                                     distinct_points=True)
+    # No explicit broadcast: the per-point table comes from the same incidents, and letting
+    # adaptive execution pick the strategy keeps the merge behind them computed once.
+    rows = rows.join(per_point.drop("nearest_division"), ["lat", "lon"], "left")
     rows = rows.join(incomes, rows["zipcode"] == incomes["zip_code"], "left").drop("zip_code")
     rows = with_assigned_station(rows, one_per_precinct, how="left")
-    rows = with_nearest_station(rows, stations)
     usable = is_located("lat", "lon")
     return rows.select(
         "dr_no",
