@@ -248,11 +248,18 @@ FROM assigned GROUP BY 1 ORDER BY mismatch_share DESC, division""")
 
 def far_from_station_incidents(incidents_df: DataFrame, stations: DataFrame,
                                radius_km: float = 5.0) -> DataFrame:
-    """Located incidents whose nearest station is more than ``radius_km`` away."""
-    rows = with_nearest_station(located(incidents_df), stations)
-    return (rows.where(F.col("nearest_distance_km") > radius_km)
-            .select("dr_no", "nearest_precinct",
-                    F.col("nearest_distance_km").alias("distance_km")))
+    """Located incidents whose nearest station is more than ``radius_km`` away.
+
+    The nearest station is searched once per distinct point; only the far points are then
+    joined back to the incidents standing on them.
+    """
+    rows = located(incidents_df).select("dr_no", "lat", "lon")
+    points = rows.select("lat", "lon").distinct()
+    far = (with_nearest_station(points, stations, distinct_points=True)
+           .where(F.col("nearest_distance_km") > radius_km)
+           .select("lat", "lon", "nearest_precinct",
+                   F.col("nearest_distance_km").alias("distance_km")))
+    return rows.join(far, ["lat", "lon"]).select("dr_no", "nearest_precinct", "distance_km")
 
 
 def run_far_from_station_incidents(spark: SparkSession, folder: str) -> DataFrame:
