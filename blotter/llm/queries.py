@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import quality_rules
+from blotter.llm import quality_rules, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,3 +18,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
                                                _table(spark, folder, "labels"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                          "n_repeat_words", "base_failed", "kept", "stratum")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document, by SimHash of 4-word shingles within 4 bits."""
+    return simhash.near_duplicates(_table(spark, folder, "documents"), shingle=4, max_bits=4)
