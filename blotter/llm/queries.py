@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import quality_rules, simhash
+from blotter.llm import packing, quality_rules, simhash, token_counts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """A tokenizer in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents the fixed and the label-calibrated quality rules keep."""
     judged = quality_rules.apply_quality_rules(_table(spark, folder, "documents"),
@@ -23,3 +30,16 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, by SimHash of 4-word shingles within 4 bits."""
     return simhash.near_duplicates(_table(spark, folder, "documents"), shingle=4, max_bits=4)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in training sequences of 2048 tokens."""
+    return packing.pack_documents(_table(spark, folder, "documents"),
+                                  tokenizer_file("word_bpe_49k.json"), capacity=2048)
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 1024 tokens."""
+    counts = token_counts.token_counts(_table(spark, folder, "documents"),
+                                       tokenizer_file("byte_bpe_50k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
