@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import packing, quality_rules, simhash, token_counts
+from blotter.llm import language, packing, quality_rules, resampling, simhash, token_counts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,6 +19,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _share(of: int):
+    """A fixed number from 0 to ``of`` - 1 for each document, to hold some out of training."""
+    return F.crc32(F.col("doc_id").cast("string")) % of
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents the fixed and the label-calibrated quality rules keep."""
     judged = quality_rules.apply_quality_rules(_table(spark, folder, "documents"),
@@ -43,3 +48,17 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     counts = token_counts.token_counts(_table(spark, folder, "documents"),
                                        tokenizer_file("byte_bpe_50k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(_share(4) == 2, F.lit(False))
+    model = language.fit(docs.where(~held_out))
+    return language.identify(docs, model).select("doc_id", held_out.alias("held_out"),
+                                                 "lang_pred", "score")
+
+
+def quality_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents a resampling towards good, harmless text keeps, with their weights."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
