@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import language, packing, quality_rules, resampling, simhash, token_counts
+from blotter.llm import (contamination, language, packing, quality_rules, resampling, simhash,
+                         token_counts)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,3 +63,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def quality_selection(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents a resampling towards good, harmless text keeps, with their weights."""
     return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats ten or more words in a row of a benchmark item."""
+    found = contamination.contamination(_table(spark, folder, "documents"),
+                                        _table(spark, folder, "benchmark"), window=10)
+    return found.select("doc_id", "n_words", "n_hit",
+                        F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
