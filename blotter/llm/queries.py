@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import (contamination, language, packing, quality_rules, resampling, simhash,
-                         token_counts)
+from blotter.llm import (class_model, contamination, language, packing, passages, quality_rules,
+                         resampling, simhash, token_counts)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,3 +73,17 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
                         F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of documents that share a passage of 50 or more words, four fifths of them equal."""
+    return passages.repeated_passages(_table(spark, folder, "documents"), min_words=50, similarity=0.8)
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document, learned from four fifths of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(_share(5) == 1, F.lit(False))
+    scored = class_model.score_texts(docs, docs.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
