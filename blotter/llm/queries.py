@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import (class_model, contamination, language, packing, passages, quality_rules,
-                         resampling, simhash, token_counts)
+from blotter.llm import (class_model, contamination, language, licenses, packing, passages,
+                         quality_rules, resampling, simhash, token_counts)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -87,3 +87,8 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     scored = class_model.score_texts(docs, docs.where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in all documents, with the share of each notice's words that is there."""
+    return licenses.scan_licenses(_table(spark, folder, "documents"), coverage=0.9)
