@@ -134,7 +134,7 @@ def exchange(pairs: np.ndarray, classes: int, rounds: int = EXCHANGE_ROUNDS) ->
             here = between.diagonal()
             corner = (_xlogx(here + after + before + twice) - _xlogx(here)
                       - rows.diagonal() - columns.diagonal())
-            left, right = between.sum(1), between.sum(0)
+            left, right = between.sum(1) + before, between.sum(0) + after
             gain = (rows.sum(1) + columns.sum(0) + corner
                     - _xlogx(left + after.sum() + twice) + _xlogx(left)
                     - _xlogx(right + before.sum() + twice) + _xlogx(right))

@@ -29,7 +29,7 @@ END_TOKEN = 0
 #: Sequences with at most this share of their length free are not packed again.
 NEARLY_FULL = 1 / 256
 ITEMS_PER_TASK = 100_000
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 300_000
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
