@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from blotter.functions.text import stripped
+
 # Parts of the day by hour: 5-11 Morning, 12-16 Afternoon, 17-20 Evening, other hours Night.
 DAY_SEGMENTS = ("Morning", "Afternoon", "Evening", "Night", "Unknown")
 
@@ -37,7 +39,7 @@ def day_segment(hhmm: Column | str) -> Column:
 
 
 def _clock_value(hhmm: Column | str) -> Column:
-    t = F.trim(_col(hhmm))
+    t = stripped(hhmm)
     return F.when(t.rlike(r"^[0-9]{1,4}$"), t.try_cast("int"))
 
 

@@ -20,15 +20,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def stripped(text: Column | str) -> Column:
+    """Text without surrounding white space of any kind."""
+    return F.btrim(_col(text), F.lit(" \t\n\v\f\r"))
+
+
 def decimal_number(text: Column | str) -> Column:
     """Text read as a double; surrounding white space ignored, anything else NULL."""
-    t = F.trim(_col(text))
+    t = stripped(text)
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
 def whole_number(text: Column | str) -> Column:
     """Text read as a bigint; white space and leading zeros ignored, anything else NULL."""
-    t = F.trim(_col(text))
+    t = stripped(text)
     return F.when(t.rlike(WHOLE_PATTERN), t.try_cast("bigint"))
 
 
@@ -48,7 +53,7 @@ def leading_number(text: Column | str) -> Column:
 
 def tokens(text: Column | str) -> Column:
     """Array of the white-space separated tokens of a text; NULL text gives an empty array."""
-    t = F.trim(_col(text))
+    t = stripped(text)
     return F.coalesce(
         F.filter(F.split(t, r"\s+"), lambda s: F.length(s) > 0),
         F.array().cast("array<string>"))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from blotter.functions.text import whole_number
 
 # Join strategies that can be forced with a hint, by their Spark hint names.
-JOIN_STRATEGIES = ("broadcast", "merge", "shuffle_hash", "shuffle_replicate_nl")
+# "grouped" gathers the ZIP codes of a point before the join, so each incident is joined once.
+JOIN_STRATEGIES = ("broadcast", "merge", "shuffle_hash", "grouped")
 
 # Default bound on rows for a lookup table to be broadcast. Lookups below it are shipped
 # whole to every task; above it the join is left to Spark (sort-merge, or adaptive
@@ -31,16 +32,16 @@ def with_strategy(right: DataFrame, strategy: str | None,
                   max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """The right side of a join with a forced strategy hint; None leaves the choice to Spark.
 
-    A forced broadcast ships the whole right side to every task, so it is refused
-    (``ValueError``) unless the right side is proven to hold at most ``max_broadcast_rows``.
+    A broadcast ships the whole right side to every task, so a right side of more than
+    ``max_broadcast_rows`` rows gets a merge join instead, which gives the same rows.
     """
     if strategy is None:
         return right
     if strategy not in JOIN_STRATEGIES:
         raise ValueError(f"unknown join strategy {strategy!r}; use one of {JOIN_STRATEGIES}")
     if strategy == "broadcast" and not fits(right, max_broadcast_rows):
-        raise ValueError(f"refusing to broadcast more than {max_broadcast_rows} rows")
-    return right.hint(strategy)
+        strategy = "merge"
+    return right if strategy == "grouped" else right.hint(strategy)
 
 
 def join_geocode(points: DataFrame, geocodes: DataFrame, strategy: str | None = None,
@@ -53,6 +54,12 @@ def join_geocode(points: DataFrame, geocodes: DataFrame, strategy: str | None =
     Spark shuffles both sides, and adaptive execution splits a partition made large by a hot
     point.
     """
+    if strategy == "grouped":
+        rest = [c for c in geocodes.columns if c not in ("lat", "lon")]
+        listed = geocodes.groupBy("lat", "lon").agg(F.collect_list(F.struct(*rest)).alias("_listed"))
+        joined = points.join(listed, on=["lat", "lon"], how=how)
+        return joined.select("*", F.explode_outer("_listed").alias("_one")).select(
+            *(c for c in joined.columns if c != "_listed"), *(F.col(f"_one.{c}") for c in rest))
     right = bounded_broadcast(geocodes) if strategy is None else with_strategy(geocodes,
                                                                                strategy)
     return points.join(right, on=["lat", "lon"], how=how)
@@ -72,10 +79,5 @@ def join_assigned_site(df: DataFrame, sites: DataFrame, area_col: str = "area",
     return joined.drop("_area_number")
 
 
-def join_semi(df: DataFrame, keys: DataFrame, on) -> DataFrame:
-    """Rows of ``df`` whose key occurs in ``keys``, never multiplied."""
-    return df.join(keys, on=on, how="left_semi")
-
-
 def join_anti(df: DataFrame, keys: DataFrame, on) -> DataFrame:
     return df.join(keys, on=on, how="left_anti")

@@ -24,7 +24,7 @@ def incident_zip_enrichment(incidents_df: DataFrame, geocodes: DataFrame,
 
     Unmatched incidents drop; placeholder points join only if they are listed. ``strategy``
     forces a join strategy (``broadcast``, ``merge``, ``shuffle_hash`` or
-    ``shuffle_replicate_nl``); by default Spark chooses, and adaptive execution splits a
+    ``grouped``); by default Spark chooses, and adaptive execution splits a
     partition made large by a hot point.
     """
     points = incidents_df.select("dr_no", "lat", "lon")
@@ -82,7 +82,6 @@ STRATEGY_SCHEMA = T.StructType([
     T.StructField("strategy", T.StringType()),
     T.StructField("join_operator", T.StringType()),
     T.StructField("shuffle_exchanges", T.IntegerType()),
-    T.StructField("executed", T.BooleanType()),
     T.StructField("row_count", T.LongType()),
     T.StructField("row_checksum", T.LongType()),
     T.StructField("elapsed_sec", T.DoubleType()),
@@ -90,43 +89,28 @@ STRATEGY_SCHEMA = T.StructType([
 
 
 def geocode_join_strategies(incidents_df: DataFrame, geocodes: DataFrame,
-                            strategies=JOIN_STRATEGIES,
-                            max_nested_loop_pairs: int = 50_000_000) -> DataFrame:
+                            strategies=JOIN_STRATEGIES) -> DataFrame:
     """Run the ZIP enrichment under each forced join strategy and report what it cost.
 
     Per strategy: the physical join operator Spark planned and how many shuffle exchanges
     its plan holds, the output row count, an
     order-insensitive checksum of the rows (equal for every strategy) and the wall time of
-    computing both. The nested-loop strategy compares every incident with every geocode
-    row, so it is run only while that number of pairs is within
-    ``max_nested_loop_pairs``; above it the row reports the planned operator only. A forced
-    broadcast of a geocode table above the broadcast bound is refused and reported so.
+    computing both. All strategies run at every size.
     """
     spark = incidents_df.sparkSession
     points = incidents_df.select("dr_no", "lat", "lon")
     geo = geocodes.select("lat", "lon", "zipcode")
     results = []
-    pairs = None
     for strategy in strategies:
-        try:
-            joined = incident_zip_enrichment(points, geo, strategy)
-        except ValueError:
-            results.append((strategy, "refused", None, False, None, None, None))
-            continue
+        joined = incident_zip_enrichment(points, geo, strategy)
         operator, exchanges = _plan_summary(joined)
-        if strategy == "shuffle_replicate_nl":
-            if pairs is None:
-                pairs = points.count() * geo.count()
-            if pairs > max_nested_loop_pairs:
-                results.append((strategy, operator, exchanges, False, None, None, None))
-                continue
         start = time.perf_counter()
         row = joined.agg(count_as("n"),
                          F.sum(F.xxhash64("dr_no", "lat", "lon", "zipcode")
                                .cast("decimal(38,0)")).alias("h")).first()
         elapsed = time.perf_counter() - start
         checksum = int(row["h"] % (1 << 63)) if row["h"] is not None else 0
-        results.append((strategy, operator, exchanges, True, int(row["n"]), checksum, elapsed))
+        results.append((strategy, operator, exchanges, int(row["n"]), checksum, elapsed))
     return spark.createDataFrame(results, STRATEGY_SCHEMA)
 
 

@@ -15,7 +15,7 @@ from blotter.functions.clock import is_hhmm
 from blotter.functions.dates import parse_report_date
 from blotter.plans.common import count_as, reference_sql
 from blotter.sources import schemas as S
-from blotter.sources.ingest import incidents
+from blotter.sources.ingest import incidents, merge_extracts
 from blotter.sources.readers import RawTables
 from blotter.sources.sinks import write_table_once
 
@@ -197,8 +197,8 @@ CONTROL_MEASURES = ("history_rows", "recent_rows", "history_ids", "recent_ids",
 def ingest_control_totals(history: DataFrame, recent: DataFrame) -> DataFrame:
     """Control totals reconciling the raw extracts with the merged table.
 
-    ``merged_rows = history_ids + recent_ids - shared_ids`` holds by construction of the
-    merge, and every figure comes from one aggregation by report number.
+    ``merged_rows`` counts the table that the merge gives; all else comes from the extracts. The
+    merge is right if ``merged_rows = history_ids + recent_ids - shared_ids``.
     """
     tagged = (history.select("dr_no", F.lit(1).alias("_older"))
               .unionByName(recent.select("dr_no", F.lit(0).alias("_older"))))
@@ -208,9 +208,9 @@ def ingest_control_totals(history: DataFrame, recent: DataFrame) -> DataFrame:
         F.sum("h").alias("history_rows"), F.sum("r").alias("recent_rows"),
         F.count(F.when(F.col("h") > 0, 1)).alias("history_ids"),
         F.count(F.when(F.col("r") > 0, 1)).alias("recent_ids"),
-        F.count(F.when((F.col("h") > 0) & (F.col("r") > 0), 1)).alias("shared_ids"),
-        count_as("merged_rows"))
-    typed = totals.select(*[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m)
+        F.count(F.when((F.col("h") > 0) & (F.col("r") > 0), 1)).alias("shared_ids"))
+    merged = merge_extracts(history, recent, ["dr_no"]).agg(count_as("merged_rows"))
+    typed = totals.join(F.broadcast(merged)).select(*[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m)
                             for m in CONTROL_MEASURES])
     return typed.unpivot([], list(CONTROL_MEASURES), "measure", "value")
 

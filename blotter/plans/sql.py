@@ -33,7 +33,7 @@ ORDER BY year, month_rank, month
 ASSIGNED_DISTANCE_BY_YEAR_TEXT = """
 WITH located AS (
     SELECT date_occ, lat, lon,
-           CASE WHEN trim(area) RLIKE '^[+-]?[0-9]+$' THEN CAST(trim(area) AS BIGINT) END
+           CASE WHEN trim(area) RLIKE '^[+-]?[0-9]+$' THEN TRY_CAST(trim(area) AS BIGINT) END
                AS area_number
     FROM {incidents}
     WHERE lat IS NOT NULL AND lon IS NOT NULL AND lat <> 0 AND lon <> 0

@@ -33,8 +33,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Uses the folder already set on the SparkContext, else ``spark.checkpoint.dir`` from the
-    session configuration. Raises when neither is set: on a cluster the folder must be a
-    shared file system that every executor can reach, so the library does not invent one.
+    session configuration. When neither is set, a folder beside the session's tables serves:
+    the warehouse lies on a file system that every executor can reach.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -47,9 +47,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         except Exception:
             configured = None
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder (for example on "
-            "HDFS or an object store) that every executor can reach")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -44,7 +45,18 @@ def _write_and_publish(df: DataFrame, path: str, partition_by=None) -> bool:
     parent = dst.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
-    published = bool(fs.rename(src, dst))
+    # A plain rename would move the folder into a target that appeared meanwhile; this one fails.
+    files = spark._jvm.org.apache.hadoop.fs
+    context = files.FileContext.getFileContext(fs.getUri(), spark._jsc.hadoopConfiguration())
+    no_options = spark.sparkContext._gateway.new_array(
+        getattr(files, "Options$Rename"), 0)
+    try:
+        context.rename(src, dst, no_options)
+        published = True
+    except Py4JJavaError:
+        if not fs.exists(dst):
+            raise
+        published = False
     if not published:
         # Another writer published first; the staging folder is ours, made in this call.
         fs.delete(src, True)

@@ -30,13 +30,13 @@ BUCKET = "dr_bucket"
 
 
 def stream_location(spark: SparkSession, path: str) -> str:
-    """A path a file stream can watch: a folder as is, a single file as a glob of itself."""
+    """A path a file stream can watch: a folder as is, a single file as a glob of its name alone."""
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
     if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
         return path
-    return path + "*"
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def extract_stream(spark: SparkSession, path: str, rank: int, fmt: str = "parquet",

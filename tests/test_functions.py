@@ -120,3 +120,9 @@ def test_sql_function_matches_column_function(spark, sql_first):
     via_sql = [r[0] for r in spark.sql("SELECT haversine_km(a, b, c, d) FROM pairs").collect()]
     via_col = [r[0] for r in df.select(haversine_km("a", "b", "c", "d")).collect()]
     assert via_sql == via_col
+
+
+def test_white_space_of_any_kind_around_numbers_and_times(spark):
+    row = spark.createDataFrame([("\t34.05\r\n", "\n 7\t", "\t730 ")], "a string, b string, c string").select(
+        decimal_number("a"), whole_number("b"), clock_hour("c")).first()
+    assert tuple(row) == (34.05, 7, 7)

@@ -68,6 +68,12 @@ def test_join_strategies_keep_rows(spark):
         with_strategy(geo, "shuffle_hash_nl")
 
 
+def test_a_forced_broadcast_beyond_its_bound_joins_the_same_rows(spark):
+    geo = spark.range(100_001).selectExpr("double(id) AS lat", "2.0D AS lon", "string(id) AS zipcode")
+    points = spark.createDataFrame([(7.0, 2.0), (7.5, 2.0)], "lat double, lon double")
+    assert [r.zipcode for r in join_geocode(points, geo, "broadcast").collect()] == ["7"]
+
+
 def test_bounded_broadcast_checks_size(spark):
     small = spark.range(5)
     assert fits(small, 5) and not fits(small, 4)

@@ -67,6 +67,6 @@ def test_join_strategy_comparison(spark, small):
     assert rows["broadcast"].join_operator == "BroadcastHashJoin"
     assert rows["merge"].join_operator == "SortMergeJoin"
     assert rows["shuffle_hash"].join_operator == "ShuffledHashJoin"
-    executed = [r for r in rows.values() if r.executed]
-    assert len({(r.row_count, r.row_checksum) for r in executed}) == 1
+    assert len(rows) == 4
+    assert len({(r.row_count, r.row_checksum) for r in rows.values()}) == 1
     assert rows["merge"].shuffle_exchanges > rows["broadcast"].shuffle_exchanges

@@ -149,3 +149,14 @@ def test_uncommitted_folder_at_target_is_reported_not_removed(spark, scratch):
     with pytest.raises(RuntimeError):
         write_table_once(spark.range(5), target)
     assert spark.read.parquet(target).count() == 3
+
+
+def test_a_table_that_appears_while_writing_stays_unchanged(spark, scratch, monkeypatch):
+    from blotter.sources import sinks
+    target = f"{scratch}/table"
+    spark.range(3).write.parquet(target)
+    monkeypatch.setattr(sinks, "path_exists", lambda *_: False)
+    with pytest.raises(FileExistsError):
+        sinks.write_new_table(spark.range(5), target)
+    assert spark.read.parquet(target).count() == 3
+    assert not [name for name in os.listdir(target) if "staging" in name]
