@@ -21,13 +21,11 @@ from blotter.plans.income import MAX_ZIPS
 from blotter.plans.stations import with_assigned_station, with_nearest_station
 from blotter.session import scratch_path
 from blotter.sources import schemas as S
-from blotter.sources.ingest import (incidents, ingest_incidents, ingest_lookup,
-                                    merge_extracts, typed_geocodes, typed_income,
+from blotter.sources.ingest import (SOURCE_RANK, incident_segments, incidents, ingest_incidents,
+                                    ingest_lookup, merge_extracts, typed_geocodes, typed_income,
                                     typed_stations, zip_incomes)
 from blotter.sources.readers import RawTables
-from blotter.sources.sinks import is_complete_table, write_new_table, write_table_once
-
-BUCKET = "dr_bucket"
+from blotter.sources.sinks import write_new_table
 
 
 def run_ingest_incidents(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,75 +65,39 @@ INGEST_STATIONS_SQL = reference_sql(
     "SELECT fid, precinct, division, lat, lon, location FROM stations")
 
 
-def bucket_of(key: str, buckets: int):
-    """Stable bucket of a report number; the stored incident table is partitioned by it so
-    an update rewrites only the buckets its report numbers fall in."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def store_incident_base(history: DataFrame, target: str, buckets: int = 64) -> bool:
-    """Store the incident table of the older extract alone, partitioned by report-number
-    bucket, unless a complete table is already there."""
-    base = merge_extracts(history, history.limit(0))
-    return write_table_once(base.withColumn(BUCKET, bucket_of("dr_no", buckets)), target,
-                            partition_by=[BUCKET])
-
-
-def require_incident_table(spark: SparkSession, target: str, extra_columns) -> None:
-    """Refuse to rewrite partitions of anything but a committed incident table with the
-    expected columns, so that a mistaken path is never overwritten."""
-    if not is_complete_table(spark, target):
-        raise ValueError(f"{target} is not a committed table")
-    expected = list(S.INCIDENT_COLUMNS) + list(extra_columns)
-    found = spark.read.parquet(target).columns
-    if sorted(found) != sorted(expected):
-        raise ValueError(f"{target} does not hold an incident table: columns {found}")
+def merge_incidents(target: str, updates: DataFrame) -> None:
+    """Merge ``updates`` (one row per report number, dates parsed) into the stored table: each
+    report number they hold replaces the stored row, new ones are inserted.
 
+    Only the updates are written; the later of two writes wins by its lower rank. A stop at any
+    moment leaves the table before or after the merge, and merging the same updates again
+    leaves the same rows.
+    """
+    spark, table = updates.sparkSession, incident_segments(target)
+    if not table.segments(spark):
+        raise ValueError(f"{target} holds no stored incident table")
+    added = False
+    while not added:  # another writer may take the number first
+        number = table.next_number(spark)
+        added = table.add(updates.withColumn(SOURCE_RANK, F.lit(-number)), number)
 
-def merge_incidents(target: str, updates: DataFrame, buckets: int = 64) -> None:
-    """Merge ``updates`` (one row per report number, dates parsed) into the stored table:
-    each report number they hold replaces the stored row, new ones are inserted, and the
-    buckets they do not touch are not rewritten.
 
-    The new contents of the touched buckets are computed and checkpointed first, then
-    written with dynamic partition overwrite, which replaces exactly those partitions. The
-    merge is idempotent: applying the same updates again leaves the same rows. A stop before
-    the write commits changes nothing; the partition swap at commit itself is not atomic
-    across partitions on plain file systems.
-    """
-    spark = updates.sparkSession
-    require_incident_table(spark, target, [BUCKET])
-    keyed = updates.withColumn(BUCKET, bucket_of("dr_no", buckets))
-    # At most ``buckets`` ids come back.
-    touched = sorted(r[0] for r in keyed.select(BUCKET).distinct().collect())
-    if not touched:
-        return
-    current = spark.read.parquet(target).where(F.col(BUCKET).isin(touched))
-    kept = current.join(keyed.select("dr_no"), "dr_no", "left_anti")
-    columns = list(S.INCIDENT_COLUMNS) + [BUCKET]
-    rebuilt = kept.select(*columns).unionByName(keyed.select(*columns)).checkpoint(eager=True)
-    (rebuilt.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(target))
-
-
-def incident_upsert(history: DataFrame, recent: DataFrame, target: str,
-                    buckets: int = 64) -> DataFrame:
+def incident_upsert(history: DataFrame, recent: DataFrame, target: str) -> DataFrame:
     """Store the table of the older extract (once) and merge the newer extract into it.
 
     Rerunning the job, or restarting it after a stop, leaves the same table: the base is
-    written only if absent and the merge is idempotent.
+    written only if absent and the merge can be repeated.
     """
-    spark = history.sparkSession
-    if not is_complete_table(spark, target):
-        store_incident_base(history, target, buckets)
-    merge_incidents(target, merge_extracts(recent, recent.limit(0)), buckets)
-    return spark.read.parquet(target).select(*S.INCIDENT_COLUMNS)
+    spark, table = history.sparkSession, incident_segments(target)
+    if not table.segments(spark):
+        table.add(merge_extracts(history, history.limit(0)).withColumn(SOURCE_RANK, F.lit(0)), 0)
+    merge_incidents(target, merge_extracts(recent, recent.limit(0)))
+    return table.read(spark).select(*S.INCIDENT_COLUMNS)
 
 
 def run_incident_upsert(spark: SparkSession, folder: str) -> DataFrame:
     raw = RawTables(spark, folder)
-    return incident_upsert(raw.history, raw.recent, scratch_path(spark, "upsert"), buckets=16)
+    return incident_upsert(raw.history, raw.recent, scratch_path(spark, "upsert"))
 
 
 INCIDENT_UPSERT_SQL = INGEST_INCIDENTS_SQL

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from blotter.functions.dates import parse_report_date
 from blotter.functions.text import currency_amount, decimal_number, whole_number
 from blotter.sources import schemas as S
+from blotter.sources.segments import SegmentedTable
 from blotter.sources.sinks import write_new_table, write_table_once
 
 SOURCE_RANK = "source_rank"  # 0 for the newer extract, 1 for the older one
@@ -49,6 +50,12 @@ def collapse_copies(tagged: DataFrame, columns=None, keep_rank: bool = False) ->
     return picked.select(*out)
 
 
+def incident_segments(path: str) -> SegmentedTable:
+    """An incident table kept as segments: rows with a source rank, of which each report number
+    keeps one as :func:`collapse_copies` does, in whatever order they were written."""
+    return SegmentedTable(path, lambda rows: collapse_copies(rows, keep_rank=True))
+
+
 def merge_extracts(history: DataFrame, recent: DataFrame, columns=None) -> DataFrame:
     """The incident table: one row per report number, dates parsed.
 

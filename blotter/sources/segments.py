@@ -1,0 +1,92 @@
+"""Tables that grow by small writes and stay whole when a job stops at any moment.
+
+A segmented table is a folder of Parquet tables, each named for the range of write numbers it
+holds (``3-3`` is write 3, ``0-7`` holds writes 0 to 7). A segment appears in one file-system
+call, complete, and is never changed, replaced or removed afterwards, so:
+
+* a stop before a segment appears leaves the table as it was, and a rerun writes it;
+* a rerun after it appeared finds it and writes nothing;
+* a reader never sees half a write.
+
+After every ``FANOUT`` writes their segments are merged into a wider one, after ``FANOUT`` of
+those into a wider one still. A row is therefore rewritten a logarithmic number of times, and
+readers open few folders. They skip segments that a wider one covers; those can be deleted once
+no reader uses them and the changes of single writes are no longer wanted.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from blotter.sources.sinks import SUCCESS_MARKER, fs_path, is_complete_table, write_table_once
+
+FANOUT = 8
+
+
+@dataclass(frozen=True)
+class SegmentedTable:
+    """The table at ``path``; ``combine`` merges rows of several segments into the rows that
+    one segment would hold, in any order and grouping."""
+
+    path: str
+    combine: Callable[[DataFrame], DataFrame]
+
+    def _folder(self, low: int, high: int) -> str:
+        return f"{self.path.rstrip('/')}/{low}-{high}"
+
+    def segments(self, spark: SparkSession) -> list[tuple[int, int]]:
+        """Ranges of all complete segments, those covered by wider ones included."""
+        fs, pattern = fs_path(spark, f"{self.path.rstrip('/')}/*/{SUCCESS_MARKER}")
+        names = [s.getPath().getParent().getName() for s in fs.globStatus(pattern) or []]
+        found = [re.fullmatch(r"(\d+)-(\d+)", name) for name in names]
+        return sorted((int(m[1]), int(m[2])) for m in found if m)
+
+    def next_number(self, spark: SparkSession) -> int:
+        return max((high for _, high in self.segments(spark)), default=-1) + 1
+
+    def _widest(self, spark: SparkSession, low: int, high: int) -> list[tuple[int, int]]:
+        inside = [s for s in self.segments(spark) if low <= s[0] and s[1] <= high]
+        return [s for s in inside
+                if not any(t != s and t[0] <= s[0] and s[1] <= t[1] for t in inside)]
+
+    def read(self, spark: SparkSession, before: int | None = None,
+             pick: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame | None:
+        """The table after all writes, or after those numbered below ``before``; None if there
+        are none. ``pick`` filters the stored rows before ``combine`` merges them."""
+        last = (self.next_number(spark) if before is None else before) - 1
+        return self._merged(spark, 0, last, pick)
+
+    def _merged(self, spark: SparkSession, low: int, high: int,
+                pick: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame | None:
+        ranges = self._widest(spark, low, high)
+        if not ranges:
+            return None
+        rows = pick(spark.read.parquet(*[self._folder(*r) for r in ranges]))
+        return rows if len(ranges) == 1 else self.combine(rows)
+
+    def read_write(self, spark: SparkSession, number: int) -> DataFrame:
+        """The rows of one write as they were written."""
+        return spark.read.parquet(self._folder(number, number))
+
+    def writes(self, spark: SparkSession) -> DataFrame | None:
+        """The rows of all single writes, not merged; None if there are none."""
+        single = [s for s in self.segments(spark) if s[0] == s[1]]
+        return spark.read.parquet(*[self._folder(*s) for s in single]) if single else None
+
+    def add(self, rows: DataFrame, number: int) -> bool:
+        """Add ``rows`` as write ``number`` unless it is there; merge segments when due."""
+        spark = rows.sparkSession
+        if is_complete_table(spark, self.path):
+            raise ValueError(f"{self.path} holds another table")
+        added = write_table_once(rows, self._folder(number, number))
+        width = FANOUT
+        while (number + 1) % width == 0:
+            low = number + 1 - width
+            if (low, number) not in self.segments(spark):
+                write_table_once(self._merged(spark, low, number), self._folder(low, number))
+            width *= FANOUT
+        return added

@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_path(spark, path)
+    fs, hpath = fs_path(spark, path)
     return bool(fs.exists(hpath))
 
 
@@ -40,8 +40,8 @@ def _write_and_publish(df: DataFrame, path: str, partition_by=None) -> bool:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staging)
-    fs, src = _fs_path(spark, staging)
-    _, dst = _fs_path(spark, target)
+    fs, src = fs_path(spark, staging)
+    _, dst = fs_path(spark, target)
     parent = dst.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)

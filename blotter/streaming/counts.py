@@ -1,7 +1,7 @@
 """Streaming versions of the incident table and of three counts over it.
 
-Each job watches the two extracts, merges arriving rows into a bucketed incident table and
-keeps per-bucket rollups current (:mod:`blotter.streaming.incidents`). The ``run_*`` jobs
+Each job watches the two extracts, adds arriving rows to the stored incident table and
+keeps rollups over it current (:mod:`blotter.streaming.incidents`). The ``run_*`` jobs
 process everything available and stop (``availableNow``); the same tables and checkpoint
 can serve a continuously running query, or a later run that picks up new files.
 """
@@ -25,19 +25,16 @@ DAY_SEGMENT_KEYS = {"day_segment": lambda: day_segment("time_occ")}
 
 
 def maintain(spark: SparkSession, history_path: str, recent_path: str, base: str,
-             rollups: dict[str, dict] | None = None, buckets: int = 16,
+             rollups: dict[str, dict] | None = None,
              max_files_per_trigger: int | None = 1) -> IncidentTable:
     """Run the incident stream to completion over the files present now.
 
-    ``base`` holds the table, its rollups, the stream checkpoint and, per rollup, a change
-    log (``changes_<name>``, partitioned by batch id) holding after each batch the new counts
-    of the keys that batch changed; calling again with the same ``base`` resumes from the
-    checkpoint and processes only new files.
+    ``base`` holds the table, its rollups and the stream checkpoint; calling again with the same
+    ``base`` resumes from the checkpoint and processes only new files.
     """
     table = IncidentTable(
-        path=f"{base}/incidents", buckets=buckets,
-        rollups={name: Rollup(path=f"{base}/rollup_{name}",
-                              changes_path=f"{base}/changes_{name}", **spec)
+        path=f"{base}/incidents",
+        rollups={name: Rollup(path=f"{base}/rollup_{name}", **spec)
                  for name, spec in (rollups or {}).items()})
     stream = both_extracts(spark, history_path, recent_path,
                            max_files_per_trigger=max_files_per_trigger)

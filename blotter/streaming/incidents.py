@@ -1,17 +1,16 @@
 """Keep the merged incident table, and counts over it, current as extract files arrive.
 
-Arriving rows are read as file streams with the fixed 28-column schema, each tagged with
-its extract's rank. Every micro-batch is merged into a stored table partitioned by a bucket
-of the report number: for each report number the kept row is the smallest
-``(source rank, columns...)`` among the stored row and the batch's copies. That choice does
-not depend on the order in which rows arrive, so the table ends up exactly like the batch
-merge, a newer-extract copy replacing an older one whenever either arrives; no row is ever
-dropped as late, since no watermark is involved.
-
-Rollups (per-bucket counts by some keys) are recomputed from the merged rows of the touched
-buckets, never adjusted by deltas. Replaying a batch after a failure therefore rewrites the
-same partitions with the same rows: together with Spark's checkpointed source offsets this
-loses and repeats no row across stops and restarts.
+Arriving rows are read as file streams with the fixed 28-column schema, each tagged with its
+extract's rank. Every micro-batch adds its own rows to a segmented table
+(:mod:`blotter.sources.segments`): for each report number the kept row is the smallest
+``(source rank, columns...)`` of all that arrived. That choice does not depend on the order in
+which rows arrive, so the table equals the batch merge, a newer-extract copy replacing an older
+one whenever either arrives; no row is dropped as late, since no watermark is involved.
+
+Rollups store what each batch changed in the counts by some keys. The change follows from the
+batch and the batches before it alone, and a batch that is there is not written again. Together
+with Spark's checkpointed source offsets this loses and repeats no row across stops and restarts,
+change log included.
 """
 
 from __future__ import annotations
@@ -19,14 +18,13 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.sources import schemas as S
-from blotter.sources.ingest import NEWER, OLDER, SOURCE_RANK, collapse_copies, parse_dates
-from blotter.sources.sinks import path_exists
-
-BUCKET = "dr_bucket"
+from blotter.sources.ingest import (NEWER, OLDER, SOURCE_RANK, collapse_copies, incident_segments,
+                                    parse_dates)
+from blotter.sources.segments import SegmentedTable
 
 
 def stream_location(spark: SparkSession, path: str) -> str:
@@ -65,112 +63,72 @@ def both_extracts(spark: SparkSession, history_path: str, recent_path: str,
 @dataclass
 class Rollup:
     """Counts of merged incidents by ``keys`` (name -> expression over the merged rows),
-    optionally of the rows matching ``where``, stored per bucket at ``path``."""
+    optionally of the rows matching ``where``, stored at ``path`` as what each batch changed."""
 
     path: str
     keys: dict[str, Callable[[], Column]]
     where: Callable[[], Column] | None = None
-    changes_path: str | None = None
 
-    def key_columns(self, rows: DataFrame) -> DataFrame:
-        """The rollup keys of ``rows`` that pass the filter."""
-        if self.where is not None:
-            rows = rows.where(self.where())
-        return rows.select(*[f().alias(n) for n, f in self.keys.items()])
-
-    def per_bucket(self, rows: DataFrame) -> DataFrame:
-        """Counts per bucket and keys of ``rows``. Every bucket present in ``rows`` gets at
-        least one row (a zero count when the filter keeps nothing), so that rewriting the
-        bucket's partition also clears counts that no longer apply."""
-        buckets = rows.select(BUCKET).distinct()
+    @property
+    def table(self) -> SegmentedTable:
+        return SegmentedTable(self.path, lambda rows: rows.groupBy(*self.keys).agg(
+            F.sum("change").alias("change"), F.max("batch_id").alias("batch_id")))
+
+    def changes_by(self, versions: DataFrame, batch_id: int) -> DataFrame:
+        """Count changes per key from incident versions that came (1) or went (-1). A key that
+        a batch touched without changing its count stays, with a change of 0."""
         if self.where is not None:
-            rows = rows.where(self.where())
-        counts = (rows.groupBy(F.col(BUCKET), *[f().alias(n) for n, f in self.keys.items()])
-                  .agg(F.count(F.lit(1)).alias("incident_count")))
-        return (buckets.join(counts, BUCKET, "left")
-                .withColumn("incident_count", F.coalesce("incident_count", F.lit(0))))
+            versions = versions.where(self.where())
+        return (versions.groupBy(*[f().alias(n) for n, f in self.keys.items()])
+                .agg(F.sum("change").alias("change"))
+                .withColumn("batch_id", F.lit(int(batch_id)).cast("long")))
+
+    def _none(self, spark: SparkSession) -> DataFrame:
+        rows = spark.createDataFrame([], S.INCIDENT_SCHEMA)
+        return self.changes_by(rows.withColumn("change", F.lit(0)), 0)
 
     def totals(self, spark: SparkSession) -> DataFrame:
-        stored = spark.read.parquet(self.path)
-        return (stored.groupBy(*self.keys)
-                .agg(F.sum("incident_count").cast("bigint").alias("incident_count"))
+        """Incidents per key now; keys without any are left out."""
+        stored = self.table.read(spark)
+        return ((self._none(spark) if stored is None else stored)
+                .select(*self.keys, F.col("change").alias("incident_count"))
                 .where(F.col("incident_count") > 0))
 
+    def change_log(self, spark: SparkSession) -> DataFrame:
+        """For each batch the keys it touched and their counts after it (0 for a key that lost
+        its last incident)."""
+        stored = self.table.writes(spark)
+        so_far = Window.partitionBy(*self.keys).orderBy("batch_id")
+        return ((self._none(spark) if stored is None else stored)
+                .select("batch_id", *self.keys, F.sum("change").over(so_far).alias("incident_count")))
+
 
 @dataclass
 class IncidentTable:
-    """A stored incident table maintained from streamed extract rows."""
+    """A stored incident table maintained from streamed extract rows, by one stream."""
 
     path: str
-    buckets: int = 64
     rollups: dict[str, Rollup] = field(default_factory=dict)
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(F.col("dr_no")), F.lit(self.buckets)).cast("int")
-
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch of tagged raw rows into the table and refresh rollups."""
-        spark = batch.sparkSession
-        incoming = collapse_copies(batch, S.INCIDENT_COLUMNS, keep_rank=True)
-        incoming = incoming.withColumn(BUCKET, self._bucket())
-        # At most ``buckets`` ids come back.
-        touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
-        if not touched:
+        """Add one micro-batch of tagged raw rows to the table and its changes to the rollups."""
+        spark, table = batch.sparkSession, incident_segments(self.path)
+        table.add(collapse_copies(batch, keep_rank=True), batch_id)
+        if not self.rollups:
             return
-        columns = ["dr_no", *[c for c in S.INCIDENT_COLUMNS if c != "dr_no"], SOURCE_RANK,
-                   BUCKET]
-        candidates = incoming.select(*columns)
-        if path_exists(spark, self.path):
-            found = spark.read.parquet(self.path).columns
-            if sorted(found) != sorted(columns):
-                raise ValueError(f"{self.path} does not hold a streamed incident table")
-            stored = (spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched))
-                      .select(*columns))
-            candidates = stored.unionByName(candidates)
-        others = [c for c in S.INCIDENT_COLUMNS if c != "dr_no"]
-        previous = None
-        if path_exists(spark, self.path) and any(r.changes_path for r in self.rollups.values()):
-            # Stored versions of the batch's report numbers, before the merge replaces them:
-            # their keys lose a count when a newer copy moves the incident elsewhere.
-            previous = (spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched))
-                        .join(incoming.select("dr_no"), "dr_no", "left_semi")
-                        .select(*columns).checkpoint(eager=True))
-        merged = (candidates.groupBy("dr_no", BUCKET)
-                  .agg(F.min(F.struct(SOURCE_RANK, *others)).alias("_pick"))
-                  .select("dr_no", *[F.col("_pick")[c].alias(c) for c in others],
-                          F.col("_pick")[SOURCE_RANK].alias(SOURCE_RANK), BUCKET)
-                  .checkpoint(eager=True))
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path))
-        parsed = parse_dates(merged)
+        arrived = table.read_write(spark, batch_id)
+        numbers = arrived.select(F.col("dr_no").alias("_arrived"))
+        # Versions that earlier batches left of the report numbers in this one.
+        before = table.read(spark, before=batch_id, pick=lambda rows: rows.join(
+            numbers, F.col("dr_no").eqNullSafe(F.col("_arrived")), "left_semi"))
+        versions = arrived.withColumn("change", F.lit(1))
+        if before is not None:
+            versions = (table.combine(before.unionByName(arrived)).withColumn("change", F.lit(1))
+                        .unionByName(before.withColumn("change", F.lit(-1))))
+        versions = parse_dates(versions).persist()
         for rollup in self.rollups.values():
-            (rollup.per_bucket(parsed).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy(BUCKET).parquet(rollup.path))
-            if rollup.changes_path:
-                versions = incoming.select(*columns)
-                if previous is not None:
-                    versions = versions.unionByName(previous)
-                affected = rollup.key_columns(parse_dates(versions)).distinct()
-                self._emit_changes(spark, rollup, affected, batch_id)
-
-    @staticmethod
-    def _emit_changes(spark: SparkSession, rollup: Rollup, affected: DataFrame,
-                      batch_id: int) -> None:
-        """Write the current totals of the keys a batch touched (zero when a key lost its
-        last incident) under ``batch_id``; a replayed batch overwrites its own rows."""
-        totals = spark.read.parquet(rollup.path).groupBy(*rollup.keys).agg(
-            F.sum("incident_count").cast("bigint").alias("incident_count"))
-        condition = None
-        for name in rollup.keys:
-            eq = affected[name].eqNullSafe(totals[name])
-            condition = eq if condition is None else condition & eq
-        changed = (affected.join(totals, condition, "left")
-                   .select(*[affected[n] for n in rollup.keys],
-                           F.coalesce(totals["incident_count"], F.lit(0)).alias("incident_count"))
-                   .withColumn("batch_id", F.lit(int(batch_id))))
-        (changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(rollup.changes_path))
+            rollup.table.add(rollup.changes_by(versions, batch_id), batch_id)
+        versions.unpersist()
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True,
               processing_time: str | None = None):
@@ -185,7 +143,7 @@ class IncidentTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table in the incident schema, dates parsed; empty before the first batch."""
-        if not path_exists(spark, self.path):
+        stored = incident_segments(self.path).read(spark)
+        if stored is None:
             return spark.createDataFrame([], S.INCIDENT_SCHEMA)
-        stored = spark.read.parquet(self.path)
         return parse_dates(stored).select(*S.INCIDENT_COLUMNS)

@@ -81,14 +81,26 @@ def test_nearest_mean_not_above_assigned_when_every_area_has_a_station(spark, sm
 def test_upsert_is_idempotent(spark, odd, scratch):
     raw = RawTables(spark, odd)
     target = f"{scratch}/upserted"
-    first = sorted(tuple(r) for r in tables.incident_upsert(raw.history, raw.recent, target,
-                                                           buckets=8).collect())
-    again = sorted(tuple(r) for r in tables.incident_upsert(raw.history, raw.recent, target,
-                                                           buckets=8).collect())
+    first = sorted(tuple(r) for r in tables.incident_upsert(raw.history, raw.recent, target).collect())
+    again = sorted(tuple(r) for r in tables.incident_upsert(raw.history, raw.recent, target).collect())
     assert first == again
     assert len(first) == distinct_ids(spark, odd)
 
 
+def test_a_small_update_writes_only_its_rows(spark, odd, scratch):
+    from blotter.sources.ingest import incident_segments, merge_extracts
+    raw = RawTables(spark, odd)
+    target = f"{scratch}/updated"
+    before = tables.incident_upsert(raw.history, raw.recent, target).count()
+    one = merge_extracts(raw.history.limit(0), raw.recent.where("dr_no is not null").limit(1))
+    tables.merge_incidents(target, one.withColumn("status", F.lit("ZZ")))
+    stored = incident_segments(target)
+    assert stored.read_write(spark, stored.next_number(spark) - 1).count() == 1
+    after = stored.read(spark)
+    assert after.count() == before
+    assert after.where("status = 'ZZ'").count() == 1
+
+
 def test_top_offences_keep_ties(spark, odd):
     out = offences.run_top_offences_by_area(spark, odd)
     assert out.where(F.col("offence_rank") > 5).count() == 0

@@ -36,19 +36,19 @@ def test_stream_resumes_and_matches_batch(spark, small, scratch):
     rollups = {"peak": {"keys": PEAK_MONTH_KEYS}, "daily": {"keys": DAILY_AREA_KEYS},
                "segments": {"keys": DAY_SEGMENT_KEYS,
                             "where": lambda: F.col("premis_desc") == "STREET"}}
-    table = maintain(spark, landing_h, landing_r, base, rollups, buckets=4)
+    table = maintain(spark, landing_h, landing_r, base, rollups)
     assert as_set(table.read(spark)) == as_set(merge_extracts(history.limit(0), recent))
 
     left, right = history.randomSplit([0.5, 0.5], seed=3)
     land(left, landing_h, "part-a")
-    table = maintain(spark, landing_h, landing_r, base, rollups, buckets=4)
+    table = maintain(spark, landing_h, landing_r, base, rollups)
     land(right, landing_h, "part-b")
-    table = maintain(spark, landing_h, landing_r, base, rollups, buckets=4)
+    table = maintain(spark, landing_h, landing_r, base, rollups)
     batch = merge_extracts(history, recent)
     assert as_set(table.read(spark)) == as_set(batch)
 
     # A run with nothing new leaves everything as it was.
-    again = maintain(spark, landing_h, landing_r, base, rollups, buckets=4)
+    again = maintain(spark, landing_h, landing_r, base, rollups)
     assert as_set(again.read(spark)) == as_set(batch)
 
     peak = peak_months_from_counts(again.rollups["peak"].totals(spark))
@@ -67,7 +67,7 @@ def test_replayed_batch_changes_nothing(spark, small, scratch):
     raw = RawTables(spark, small)
     batch = (raw.history.withColumn(SOURCE_RANK, F.lit(OLDER))
              .unionByName(raw.recent.withColumn(SOURCE_RANK, F.lit(NEWER))))
-    table = IncidentTable(path=os.path.join(scratch, "t"), buckets=4)
+    table = IncidentTable(path=os.path.join(scratch, "t"))
     table.apply_batch(batch, 0)
     first = as_set(table.read(spark))
     table.apply_batch(batch, 0)
@@ -85,7 +85,7 @@ def test_csv_deliveries_are_read_by_position(spark, small, scratch):
         (renamed.coalesce(1).write.option("header", True)
          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
          .csv(os.path.join(folder, "delivery-1")))
-    table = IncidentTable(path=os.path.join(scratch, "csv_table"), buckets=4)
+    table = IncidentTable(path=os.path.join(scratch, "csv_table"))
     query = table.start(both_extracts(spark, landing_h, landing_r, fmt="csv"),
                         checkpoint=os.path.join(scratch, "csv_checkpoint"))
     query.awaitTermination()
@@ -102,11 +102,11 @@ def test_change_log_reports_counts_that_late_rows_change(spark, small, scratch):
     land(history, landing_h, "part-a")
     base = os.path.join(scratch, "log")
     rollups = {"daily": {"keys": DAILY_AREA_KEYS}}
-    maintain(spark, landing_h, landing_r, base, rollups, buckets=4)
+    maintain(spark, landing_h, landing_r, base, rollups)
     # Late rows: the newer extract arrives afterwards and changes some days' counts.
     land(recent, landing_r, "part-a")
-    table = maintain(spark, landing_h, landing_r, base, rollups, buckets=4)
-    log = spark.read.parquet(os.path.join(base, "changes_daily"))
+    table = maintain(spark, landing_h, landing_r, base, rollups)
+    log = table.rollups["daily"].change_log(spark)
     last = log.agg(F.max("batch_id")).first()[0]
     changed = {(r.area, r.day): r.incident_count
                for r in log.where(F.col("batch_id") == last).collect()}
@@ -122,3 +122,47 @@ def test_change_log_reports_counts_that_late_rows_change(spark, small, scratch):
 
 def parse_new_versions(spark, recent):
     return merge_extracts(recent.limit(0), recent).select("area", "date_occ").collect()
+
+
+def tagged(raw):
+    return (raw.history.withColumn("source_rank", F.lit(1))
+            .unionByName(raw.recent.withColumn("source_rank", F.lit(0))))
+
+
+def test_any_stop_is_repaired_by_a_replay(spark, small, scratch, monkeypatch):
+    from blotter.sources import segments
+    from blotter.streaming.incidents import IncidentTable, Rollup
+    monkeypatch.setattr(segments, "FANOUT", 2)
+    rows = tagged(RawTables(spark, small)).withColumn("part", F.abs(F.hash("dr_no", "status")) % 4)
+    batches = [rows.where(F.col("part") == i).drop("part") for i in range(4)]
+
+    def table(name):
+        base = os.path.join(scratch, name)
+        return IncidentTable(f"{base}/t", {"daily": Rollup(f"{base}/r", DAILY_AREA_KEYS)})
+
+    def apply(kept):
+        for number, batch in enumerate(batches):
+            kept.apply_batch(batch, number)
+        return [as_set(kept.read(spark)), sorted(map(str, kept.rollups["daily"].totals(spark).collect())),
+                sorted(map(str, kept.rollups["daily"].change_log(spark).collect()))]
+
+    want = apply(table("whole"))
+    write, stops = segments.write_table_once, 0
+    # Before a rollup, before a merge of segments, and before and within a merge of merged ones.
+    for stop_at in (1, 3, 8, 10):
+        kept, calls = table(f"stopped-{stop_at}"), []
+
+        def stopping(df, path):
+            calls.append(path)
+            if len(calls) == stop_at + 1:
+                raise InterruptedError(path)
+            return write(df, path)
+
+        monkeypatch.setattr(segments, "write_table_once", stopping)
+        try:
+            apply(kept)
+        except InterruptedError:
+            stops += 1
+        monkeypatch.setattr(segments, "write_table_once", write)
+        assert apply(kept) == want
+    assert stops == 4
