@@ -10,11 +10,13 @@ one distributed aggregation whose result is bounded by the number of clusters or
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.geo import haversine_km
-from blotter.operators.grid import DEFAULT_CELL_DEG, pairs_within
+from blotter.functions.geo import EARTH_RADIUS_KM, haversine_km
+from blotter.operators.grid import pairs_within
 from blotter.operators.ranking import top_k
 from blotter.plans.common import LOCATED_SQL, count_as, located, reference_sql
 from blotter.plans.stations import with_nearest_station
@@ -123,16 +125,27 @@ def run_incident_hotspot_clusters(spark: SparkSession, folder: str) -> DataFrame
     return incident_hotspot_clusters(incidents(RawTables(spark, folder), ["lat", "lon"]))
 
 
+def _savings(demand: DataFrame, sites: DataFrame, cell_deg: float, reach_km: float = 0.0) -> DataFrame:
+    """Per site (lat, lon) the distance that demand saves in total if it is added, as ``gain``;
+    sites that save nothing are left out. With ``reach_km``, the most that any site within that
+    distance of it could save."""
+    pairs = pairs_within(demand.where(F.col("d") > 0).withColumn("reach", F.col("d") + reach_km),
+                         sites, "reach", cell_deg)
+    at_least = F.greatest(F.col("distance_km") - reach_km, F.lit(0.0))
+    return (pairs.groupBy(F.col("t_lat").alias("lat"), F.col("t_lon").alias("lon"))
+            .agg(F.sum(F.col("s_w") * (F.col("s_d") - at_least)).alias("gain")))
+
+
 def station_site_selection(incidents_df: DataFrame, stations: DataFrame, k: int = 3,
-                           cell_deg: float = DEFAULT_CELL_DEG,
-                           tie_tolerance: float = 1e-9) -> DataFrame:
+                           cell_deg: float = 0.01, tie_tolerance: float = 1e-9) -> DataFrame:
     """Add ``k`` station sites, one at a time, each among the distinct incident points the
     one that most reduces the total distance from incidents to their nearest site.
 
-    For a candidate c the new total is ``T - gain(c)``, where gain sums
-    ``w * (d(p) - dist(p, c))`` over demand points p closer to c than to their current
-    nearest site (distance d(p)). Those pairs come from an exact grid range join
-    (:func:`blotter.operators.grid.pairs_within`), so only nearby pairs are formed.
+    A candidate c reduces the total by the sum of ``w * (d(p) - dist(p, c))`` over demand points
+    p closer to c than to their nearest site (distance d(p)). Candidates are first bounded by
+    cells of ``cell_deg``: what a site anywhere in a cell could save at most. Only those in
+    cells whose bound reaches the best saving found in the most promising cell are scored one
+    by one, so the pairs formed grow with the points, not with their square.
     Totals within ``tie_tolerance`` (relative) tie, and ties go to the lower lat, then lon.
     Returns ``step, lat, lon, mean_distance_km`` (mean nearest-site distance after the step).
     """
@@ -141,23 +154,32 @@ def station_site_selection(incidents_df: DataFrame, stations: DataFrame, k: int
     demand = (with_nearest_station(weighted_points(incidents_df), stations)
               .select("lat", "lon", "w", F.col("nearest_distance_km").alias("d"))
               .checkpoint(eager=True))
-    candidates = demand.select("lat", "lon")
     if demand.where(F.col("d").isNull()).limit(1).count() > 0:
         raise ValueError("station site selection needs at least one station with coordinates")
+    middle = {f"cell_{c}": (F.floor(F.col(c) / cell_deg) + 0.5) * cell_deg for c in ("lat", "lon")}
+    candidates = demand.select("lat", "lon").withColumns(middle)
+    cells = candidates.select(F.col("cell_lat").alias("lat"), F.col("cell_lon").alias("lon")).distinct()
+    # From the middle of a cell to a corner, with a margin for rounding and curvature.
+    reach_km = 1.01 * EARTH_RADIUS_KM * math.radians(cell_deg) / math.sqrt(2)
     results = []
     for step in range(1, k + 1):
-        pairs = pairs_within(demand.where(F.col("d") > 0), candidates, "d", cell_deg)
-        gains = (pairs.groupBy(F.col("t_lat").alias("lat"), F.col("t_lon").alias("lon"))
-                 .agg(F.sum(F.col("s_w") * (F.col("s_d") - F.col("distance_km")))
-                      .alias("gain")))
         total = demand.agg(F.sum(F.col("w") * F.col("d")).alias("t")).first()["t"] or 0.0
-        scored = (candidates.join(gains, ["lat", "lon"], "left")
-                  .withColumn("new_total",
-                              F.lit(float(total)) - F.coalesce(F.col("gain"), F.lit(0.0))))
+        bounds = (_savings(demand, cells, cell_deg, reach_km)
+                  .select(F.col("lat").alias("cell_lat"), F.col("lon").alias("cell_lon"),
+                          F.col("gain").alias("bound")).checkpoint(eager=True))
+        bounded = candidates.join(bounds, ["cell_lat", "cell_lon"], "left").fillna(0.0, ["bound"])
+        first = bounds.orderBy(F.desc("bound"), "cell_lat", "cell_lon").limit(1)
+        found = _savings(demand, candidates.join(first, ["cell_lat", "cell_lon"]), cell_deg)
+        least = (found.agg(F.max("gain")).first()[0] or 0.0) - 2 * total * tie_tolerance
+        open_sites = bounded.where(F.col("bound") >= least).select("lat", "lon")
+        scored = (open_sites.join(_savings(demand, open_sites, cell_deg), ["lat", "lon"], "left")
+                  .select("lat", "lon", (F.lit(float(total)) - F.coalesce("gain", F.lit(0.0)))
+                          .alias("new_total")).checkpoint(eager=True))
         best_total = scored.agg(F.min("new_total")).first()[0]
-        bound = best_total + abs(best_total) * tie_tolerance
-        best = (scored.where(F.col("new_total") <= F.lit(bound))
-                .agg(F.min(F.struct("lat", "lon")).alias("b")).first()["b"])
+        if best_total is None:
+            break  # no incident has a place
+        tied = scored.where(F.col("new_total") <= best_total + abs(best_total) * tie_tolerance)
+        best = tied.agg(F.min(F.struct("lat", "lon")).alias("b")).first()["b"]
         blat, blon = float(best["lat"]), float(best["lon"])
         new_d = haversine_km("lat", "lon", F.lit(blat), F.lit(blon))
         demand = demand.withColumn("d", F.least(F.col("d"), new_d)).checkpoint(eager=True)

@@ -167,6 +167,19 @@ def test_pairs_within_equals_brute_force(spark):
     assert got == want
 
 
+def test_pairs_within_crosses_the_date_line_and_takes_any_radius(spark):
+    rng = random.Random(4)
+    places = [(rng.uniform(-89, 89), rng.uniform(-180, 180)) for _ in range(60)]
+    places += [(-17.0, 179.99), (-17.0, -179.99), (0.0, 180.0), (0.0, -180.0), (89.9, 10.0)]
+    a = [(*p, rng.choice([5.0, 300.0, 4000.0, 25000.0])) for p in places]
+    adf = spark.createDataFrame(a, "lat double, lon double, r double")
+    bdf = adf.drop("r")
+    got = sorted(tuple(r) for r in pairs_within(adf, bdf, "r").drop("distance_km").collect())
+    near = haversine_km("lat", "lon", "blat", "blon") < F.col("r")
+    want = adf.crossJoin(bdf.toDF("blat", "blon")).where(near).select("lat", "lon", "r", "blat", "blon")
+    assert got == sorted(tuple(r) for r in want.collect())
+
+
 def test_nearest_site_switches_to_grid_above_the_literal_bound(spark):
     rng = random.Random(5)
     sites = [(i, f"S{i}", round(rng.uniform(33.8, 34.3), 4), round(rng.uniform(-118.6, -118.2), 4))
