@@ -50,8 +50,70 @@ distribution.""",
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with
 or without fee is hereby granted, provided that the above copyright notice and this permission
 notice appear in all copies.""",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
+If a copy of the MPL was not distributed with this file, You can obtain one at
+http://mozilla.org/MPL/2.0/.""",
+    "EPL-2.0": """This program and the accompanying materials are made available under the terms of the
+Eclipse Public License 2.0 which is available at""",
+    "BSL-1.0": "Distributed under the Boost Software License, Version 1.0.",
+    "Zlib": """This software is provided 'as-is', without any express or implied warranty. In no event
+will the authors be held liable for any damages arising from the use of this software. Permission is
+granted to anyone to use this software for any purpose, including commercial applications, and to
+alter it and redistribute it freely, subject to the following restrictions:""",
+    "Unlicense": """This is free and unencumbered software released into the public domain. Anyone is
+free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code
+form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.""",
+    "CC0-1.0": """has waived all copyright and related or neighboring rights to this work""",
+    "CC0-1.0-short": "CC0 1.0",
 }
+TEMPLATES["BSD-3-Clause"] = TEMPLATES["BSD"] + """ Neither the name of the copyright holder nor the names
+of its contributors may be used to endorse or promote products derived from this software without
+specific prior written permission."""
+
+# The GNU licences share one notice, but for their name and version.
+for _id, _kind, _version in [("GPL-2.0", "", "2"), ("LGPL-2.1", "Lesser ", "2.1"),
+                             ("LGPL-3.0", "Lesser ", "3"), ("AGPL-3.0", "Affero ", "3")]:
+    for _form in ("", "-short"):
+        TEMPLATES[_id + _form] = (TEMPLATES["GPL-3.0" + _form].replace("General", _kind + "General")
+                                  .replace("version 3", f"version {_version}"))
+
+#: Names by which short notices call a licence, after "under the".
+NAMES = {
+    "MIT": ["MIT License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
+    "GPL-2.0": ["GNU General Public License v2.0", "GNU GPL v2", "GPLv2 License", "GPL-2.0 License"],
+    "GPL-3.0": ["GNU General Public License v3.0", "GNU GPL v3", "GPLv3 License", "GPL-3.0 License"],
+    "LGPL-2.1": ["GNU Lesser General Public License v2.1", "LGPL-2.1 License"],
+    "LGPL-3.0": ["GNU Lesser General Public License v3.0", "LGPLv3 License", "LGPL-3.0 License"],
+    "AGPL-3.0": ["GNU Affero General Public License v3.0", "AGPLv3 License", "AGPL-3.0 License"],
+    "BSD": ["BSD License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License"],
+    "ISC": ["ISC License"],
+    "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0", "MPL 2.0"],
+    "EPL-2.0": ["Eclipse Public License, Version 2.0", "Eclipse Public License 2.0"],
+    "BSL-1.0": ["Boost Software License 1.0"],
+    "Zlib": ["zlib License"],
+    "Unlicense": ["Unlicense"],
+}
+for _id, _names in NAMES.items():
+    TEMPLATES[f"{_id}-tag"] = f"SPDX-License-Identifier: {_id}"
+    for _i, _name in enumerate(_names):
+        TEMPLATES[f"{_id}-name" + (f"-{_i + 1}" if _i else "")] = f"under the {_name}"
+
+# Creative Commons: every licence in every version, by its full name and by its abbreviation.
+for _id, _name in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike",
+                   "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                   "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items():
+    for _version, _scope in {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported",
+                             "4.0": "International"}.items():
+        _full = f"Creative Commons {_name} {_version}"
+        TEMPLATES |= {
+            f"CC-{_id}-{_version}": f"This work is licensed under a {_full} {_scope} License.",
+            f"CC-{_id}-{_version}-name": _full,
+            f"CC-{_id}-{_version}-short": f"Licensed under CC {_id} {_version}.",
+            f"CC-{_id}-{_version}-tag": f"CC {_id} {_version}",
+        }
 SEED_WORDS = 3
 
 
@@ -127,8 +189,9 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None,
 
     Words are runs of letters, digits and characters beyond ASCII, whatever their ASCII case. A
     notice counts if ``coverage`` of the template's words are there in order and three of them
-    stand together somewhere. Where notices overlap, the one with most aligned words is
-    returned. Null and empty texts have none; repeated rows have theirs each.
+    stand together somewhere. Where notices overlap, the one with most aligned words is returned,
+    and of equals the one with the larger share. Null and empty texts have none; repeated rows have
+    theirs each.
     """
     names, seeds, hashes = [], [], []
     for name, text in (templates or TEMPLATES).items():
@@ -149,16 +212,16 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None,
             for row in np.unique(words.row[first]).tolist():
                 start, end = np.searchsorted(words.row, [row, row + 1])
                 mine = words.row[first] == row
-                hits = [(-round(share * len(hashes[i])), a, b, share, names[i])
+                hits = [(-round(share * len(hashes[i])), -share, b - a, a, b, names[i])
                         for i in range(len(names))
                         if len(at := first[mine][np.isin(keys[mine], seeds[i])] - start)
                         for a, b, share in notices(own[start:end], at, hashes[i], coverage)]
                 taken: list[tuple[int, int]] = []
-                for _, a, b, share, name in sorted(hits):
+                for _, share, _, a, b, name in sorted(hits):
                     if all(b <= x or a >= y for x, y in taken):
                         taken.append((a, b))
                         rows.append(row)
-                        found.append((name, share, a, b))
+                        found.append((name, -share, a, b))
             columns = list(zip(*found)) or [[], [], [], []]
             kinds = (pa.string(), pa.float64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays(
