@@ -162,24 +162,57 @@ def word_hashes(texts: w.Texts) -> tuple[w.Words, np.ndarray]:
     return words, w.hash_words(texts.data, words, w.FOLDED_VALUES)
 
 
-def notices(text: np.ndarray, places: np.ndarray, template: np.ndarray, least: float
-            ) -> list[tuple[int, int, float]]:
-    """Places (start, end, coverage) where the template stands, given where they share seeds.
+def notices(text: np.ndarray, places: np.ndarray, offsets: np.ndarray, template: np.ndarray,
+            least: float) -> list[tuple[int, int, float]]:
+    """Places (start, end, coverage) where the template stands.
 
-    Shared seeds further apart than the template is long belong to different notices.
+    ``places`` are where the text shares seeds with it, in order, and ``offsets`` where these lie
+    in the template. Seeds of one copy agree about where it starts, so copies that follow each
+    other closely are aligned one by one. Seeds that no copy holds then are looked at again with
+    all text around them, for notices with much text in between; those further apart than the
+    template is long belong to different notices.
     """
-    found = []
-    for group in np.split(places, np.flatnonzero(np.diff(places) > len(template)) + 1):
-        low = max(0, int(group[0]) - len(template))
-        region = text[low:int(group[-1]) + SEED_WORDS + len(template)].tolist()
-        at = 0
-        while aligned := align(region[at:], template.tolist()):
-            coverage = len(aligned) / len(template)
-            if coverage < least:
-                break
-            end = at + aligned[-1][0] + 1
-            found.append((low + at + aligned[0][0], low + end, coverage))
-            at = end
+    found, size, words = [], len(template), template.tolist()
+
+    def search(low: int, high: int) -> int:
+        """Add the notice in text[low:high], if any, and return its end."""
+        aligned = align(text[low:high].tolist(), words)
+        if not aligned or len(aligned) < least * size:
+            return high
+        start, end = low + aligned[0][0], low + aligned[-1][0] + 1
+        # An outer word may have found its place in the next copy: take the shortest stretch.
+        tight = False
+        while not tight:
+            tight = True
+            for a, b in ((start + 1, end), (start, end - 1)):
+                shorter = align(text[a:b].tolist(), words)
+                if len(shorter) >= len(aligned):
+                    aligned, tight = shorter, False
+                    start, end = a + aligned[0][0], a + aligned[-1][0] + 1
+                    break
+        found.append((start, end, len(aligned) / size))
+        return end
+
+    starts = np.sort(places - offsets)
+    first = 0
+    while first < len(starts):
+        last = int(np.searchsorted(starts, starts[first] + size // 2, "right"))
+        start = int(starts[(first + last) // 2])
+        search(max(0, start - size // 4), max(0, start + size + size // 4))
+        first = last
+    begins = np.array(sorted(a for a, _, _ in found), np.int64)
+    ends = np.array(sorted(b for _, b, _ in found), np.int64)
+    before = np.searchsorted(ends, places, "right")
+    free = np.searchsorted(begins, places, "right") == before
+    places, before = places[free], before[free]
+    cuts = np.flatnonzero((np.diff(places) > size) | (np.diff(before) > 0)) + 1
+    for group, n in zip(np.split(places, cuts), np.split(before, cuts)):
+        if len(group):
+            low = max(int(ends[n[0] - 1]) if n[0] else 0, int(group[0]) - size)
+            high = min(int(begins[n[0]]) if n[0] < len(begins) else len(text),
+                       int(group[-1]) + SEED_WORDS + size)
+            while low < high:
+                low = search(low, high)
     return found
 
 
@@ -193,13 +226,16 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None,
     and of equals the one with the larger share. Null and empty texts have none; repeated rows have
     theirs each.
     """
-    names, seeds, hashes = [], [], []
+    names, seeds, offsets, hashes = [], [], [], []
     for name, text in (templates or TEMPLATES).items():
         data = np.frombuffer(text.encode(), np.uint8)
         _, own = word_hashes(w.Texts(data, np.array([0, len(data)])))
         names.append(name)
         hashes.append(own)
-        seeds.append(np.unique(w.windows(np.zeros(len(own), np.int64), own, SEED_WORDS)[1]))
+        keys, first = np.unique(w.windows(np.zeros(len(own), np.int64), own, SEED_WORDS)[1],
+                                return_index=True)
+        seeds.append(keys)
+        offsets.append(first)
     every = np.unique(np.concatenate(seeds))
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,10 +248,13 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None,
             for row in np.unique(words.row[first]).tolist():
                 start, end = np.searchsorted(words.row, [row, row + 1])
                 mine = words.row[first] == row
+                at, own_keys = first[mine] - start, keys[mine]
                 hits = [(-round(share * len(hashes[i])), -share, b - a, a, b, names[i])
                         for i in range(len(names))
-                        if len(at := first[mine][np.isin(keys[mine], seeds[i])] - start)
-                        for a, b, share in notices(own[start:end], at, hashes[i], coverage)]
+                        if (hit := np.isin(own_keys, seeds[i])).any()
+                        for a, b, share in notices(
+                            own[start:end], at[hit], offsets[i][np.searchsorted(seeds[i], own_keys[hit])],
+                            hashes[i], coverage)]
                 taken: list[tuple[int, int]] = []
                 for _, share, _, a, b, name in sorted(hits):
                     if all(b <= x or a >= y for x, y in taken):
