@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from blotter.llm import words as w
 from blotter.llm.store import stored
 
-#: The models learn from this many labelled documents at most, chosen by a hash of their ids;
-#: every fourth of them sets how many documents resemble good ones.
+#: The model of good documents learns from this many labelled ones at most, chosen by a hash of their
+#: ids; every fourth of them sets how many documents resemble good ones.
 LABELLED_SAMPLE = 40_000
 BUCKETS = 1 << 20
 SYMBOLS = ~(w.ALPHANUMERIC | ~w.NOT_SPACE)
@@ -56,14 +56,20 @@ def ngram_buckets(texts: w.Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    every, good = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
-    for batch, texts in w.blocks(batches):
-        rows, buckets = ngram_buckets(texts)
-        every += np.bincount(buckets, minlength=BUCKETS)
-        good += np.bincount(buckets[batch.column("good").to_numpy(zero_copy_only=False)[rows]],
-                            minlength=BUCKETS)
-    seen = np.flatnonzero(every)
-    yield pa.RecordBatch.from_pydict({"bucket": seen, "n": every[seen], "n_good": good[seen]})
+    counts = np.zeros(BUCKETS, np.int64)
+    for _, texts in w.blocks(batches):
+        counts += np.bincount(ngram_buckets(texts)[1], minlength=BUCKETS)
+    seen = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_pydict({"bucket": seen, "n": counts[seen]})
+
+
+def ngram_counts(docs: DataFrame) -> np.ndarray:
+    """How often each n-gram bucket occurs in all texts."""
+    found = (docs.select("text").mapInArrow(_count, "bucket bigint, n bigint")
+             .groupBy("bucket").agg(F.sum("n").alias("n")).toArrow())
+    counts = np.zeros(BUCKETS)
+    counts[found["bucket"].to_numpy()] = found["n"].to_numpy()
+    return counts
 
 
 def log_ratios(every: np.ndarray, good: np.ndarray) -> np.ndarray:
@@ -146,20 +152,21 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[Selection, DataFrame]:
               .agg((F.min("quality") > 0).alias("fine"), F.max(F.coalesce("toxic", F.lit(0))).alias("toxic"))
               .select("doc_id", F.expr("fine AND toxic = 0").alias("good"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_SAMPLE))
-    # One document of each text, so that copies don't pose as evidence.
-    distinct = stored(docs.select("doc_id", F.xxhash64("text").alias("same"))
-                      .join(F.broadcast(sample), "doc_id")
+    # Both models take one document of each text, so that copies don't pose as evidence.
+    texts = docs.select("doc_id", F.xxhash64("text").alias("same"))
+    distinct = stored(texts.join(F.broadcast(sample), "doc_id")
                       .groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.min("good").alias("good"))
                       .withColumn("held_out", F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(4)) == 0),
                       "labelled")
-    learned = (docs.select("doc_id", "text")
-               .join(F.broadcast(distinct.where("NOT held_out").select("doc_id", "good")), "doc_id")
-               .mapInArrow(_count, "bucket bigint, n bigint, n_good bigint")
-               .groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("n_good").alias("n_good")).toArrow())
-    every, good = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    every[learned["bucket"].to_numpy()] = learned["n"].to_numpy()
-    good[learned["bucket"].to_numpy()] = learned["n_good"].to_numpy()
-    ratios = log_ratios(every, good) if good.any() else np.zeros(BUCKETS)
+    good = ngram_counts(docs.select("doc_id", "text").join(
+        F.broadcast(distinct.where("good AND NOT held_out").select("doc_id")), "doc_id"))
+    ratios = np.zeros(BUCKETS)
+    if good.any():
+        first = stored(texts.groupBy("same").agg(F.min("doc_id").alias("first_id")).select("first_id"),
+                       "distinct-texts")
+        every = docs.select("doc_id", "text").join(first, F.col("doc_id").eqNullSafe(F.col("first_id")),
+                                                   "left_semi")
+        ratios = log_ratios(ngram_counts(every), good)
     scored = stored(score(docs, ratios), "weights")
     held_out = scored.join(F.broadcast(distinct.where("held_out").select("doc_id", "good")),
                            "doc_id").select("log_weight", "good").toArrow()
