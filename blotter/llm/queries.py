@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import (class_model, contamination, language, licenses, packing, passages,
-                         quality_rules, resampling, simhash, token_counts)
+                         quality_rules, resampling, simhash, target_sampling, token_counts, url_filter)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -92,3 +92,23 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in all documents, with the share of each notice's words that is there."""
     return licenses.scan_licenses(_table(spark, folder, "documents"), coverage=0.9)
+
+
+def target_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble the benchmark's."""
+    return target_sampling.resample_to_target(_table(spark, folder, "documents"),
+                                              _table(spark, folder, "benchmark"), percent=10)
+
+
+#: Hosts and paths of known standing; the longest that fits decides.
+URL_RULES = """
+    allow org/
+    block example.org/es/
+    block example.org/en/1
+    allow com/fr/
+    block com/de/"""
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to take each page, judged by its URL."""
+    return url_filter.judge_urls(_table(spark, folder, "pages"), url_filter.parse_rules(URL_RULES))
