@@ -54,6 +54,11 @@ def clock_hour(hhmm: Column | str) -> Column:
     return F.when((hour <= 23) & (minute <= 59), hour.cast("bigint"))
 
 
+def minute_of_day(hhmm: Column | str) -> Column:
+    """Minutes since midnight of a clock time, read as in :func:`clock_hour`; else NULL."""
+    return clock_hour(hhmm) * 60 + _clock_value(hhmm) % 100
+
+
 def is_hhmm(hhmm: Column | str) -> Column:
     """True when the text is exactly four digits with hour 00-23 and minute 00-59.
 

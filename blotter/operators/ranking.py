@@ -19,12 +19,6 @@ def rank_top_n(df: DataFrame, partition_by, order_by, n: int,
             .withColumn(rank_col, F.col(rank_col).cast("bigint")))
 
 
-def dense_positions(df: DataFrame, partition_by, order_by, col: str = "rank") -> DataFrame:
-    """Rank with gaps over the whole group, without a filter."""
-    w = Window.partitionBy(*partition_by).orderBy(*order_by)
-    return df.withColumn(col, F.rank().over(w).cast("bigint"))
-
-
 def first_per_group(df: DataFrame, partition_by, order_by) -> DataFrame:
     """Exactly one row per group: the first in the given order."""
     w = Window.partitionBy(*partition_by).orderBy(*order_by)
@@ -32,6 +26,16 @@ def first_per_group(df: DataFrame, partition_by, order_by) -> DataFrame:
             .where(F.col("_row_number") == 1).drop("_row_number"))
 
 
+def last_per_group(df: DataFrame, keys: list[str], by: list[Column]) -> DataFrame:
+    """One row per group: the one with the largest values of ``by``, the first counting most.
+
+    An aggregation, so each task sends one row per group, however large the groups are. Nulls come
+    before all values. ``by`` should tell the rows of a group apart.
+    """
+    row = F.struct(*(F.col(c) for c in df.columns if c not in keys))
+    return df.groupBy(*keys).agg(F.max_by(row, F.struct(*by)).alias("_row")).select(*keys, "_row.*")
+
+
 def top_k(df: DataFrame, order_by, k: int) -> DataFrame:
     """The first ``k`` rows in the given order; ties beyond ``k`` are cut.
 
@@ -53,7 +57,3 @@ def extreme_keys(df: DataFrame, key: str, measure: str, k: int,
     low = top_k(valid, [F.col(measure).asc(), F.col(key).asc()], k)
     return (high.withColumn(side_col, F.lit("high"))
             .unionByName(low.withColumn(side_col, F.lit("low"))))
-
-
-def order_nulls_last(*cols: str | Column):
-    return [(F.col(c) if isinstance(c, str) else c).asc_nulls_last() for c in cols]

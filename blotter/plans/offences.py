@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.clock import minute_of_day
 from blotter.functions.dates import year_of
 from blotter.functions.labels import age_band, code_block, descent_label, is_arrest
 from blotter.functions.text import tokens
-from blotter.operators.ranking import rank_top_n
+from blotter.operators.ranking import last_per_group, rank_top_n
 from blotter.plans.common import (DESCENT_SQL, LOCATED_SQL, count_as, is_firearm, located,
                                   reference_sql)
 from blotter.sources.ingest import incidents
@@ -270,3 +271,32 @@ pairs AS (SELECT a.dr_no, a.code AS code_a, b.code AS code_b
           FROM codes a JOIN codes b ON a.dr_no = b.dr_no AND a.code < b.code)
 SELECT code_a, code_b, count(*) AS incident_count FROM pairs
 GROUP BY code_a, code_b ORDER BY incident_count DESC, code_a, code_b""")
+
+
+def latest_incident_by_area_offence(incidents_df: DataFrame) -> DataFrame:
+    """The most recent incident of each offence in each area.
+
+    On one day the later clock time counts as more recent, unreadable times as the earliest, then
+    the higher report number.
+    """
+    columns = ["area", "crm_cd", "dr_no", "date_occ", "time_occ", "location", "status"]
+    order = [F.col("date_occ"), F.coalesce(minute_of_day("time_occ"), F.lit(-1)), F.col("dr_no")]
+    return (last_per_group(incidents_df.where("date_occ IS NOT NULL").select(*columns), ["area", "crm_cd"], order)
+            .select(*columns).orderBy("area", "crm_cd"))
+
+
+def run_latest_incident_by_area_offence(spark: SparkSession, folder: str) -> DataFrame:
+    return latest_incident_by_area_offence(_raw_incidents(
+        spark, folder, ["area", "crm_cd", "dr_no", "date_occ", "time_occ", "location", "status"]))
+
+
+LATEST_INCIDENT_BY_AREA_OFFENCE_SQL = reference_sql("""
+, timed AS (SELECT *, CASE WHEN regexp_full_match(trim(time_occ), '[0-9]{1,4}')
+                           THEN CAST(trim(time_occ) AS INTEGER) END AS hhmm
+            FROM incidents WHERE date_occ IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (
+               PARTITION BY area, crm_cd
+               ORDER BY date_occ DESC, CASE WHEN hhmm < 2400 AND hhmm % 100 < 60 THEN hhmm ELSE -1 END DESC,
+                        dr_no DESC) AS pick FROM timed)
+SELECT area, crm_cd, dr_no, date_occ, time_occ, location, status FROM ranked WHERE pick = 1
+ORDER BY area, crm_cd""")

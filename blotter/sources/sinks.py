@@ -13,6 +13,8 @@ import uuid
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.session import scratch_path
+
 SUCCESS_MARKER = "_SUCCESS"
 
 
@@ -84,3 +86,17 @@ def write_table_once(df: DataFrame, path: str, partition_by=None) -> bool:
             return False
         raise RuntimeError(f"{path} exists but is not a committed table; inspect it")
     return _write_and_publish(df, path, partition_by)
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and return the table.
+
+    Jobs that read an intermediate result several times use it: the work isn't repeated, and a lost
+    executor costs only the tasks that were running. The folder is removed when the session ends.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    fs, folder = fs_path(spark, path)
+    fs.deleteOnExit(folder)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

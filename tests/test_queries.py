@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from blotter.plans import (calendar, day_parts, geocoding, hotspots, income, offences, quality,
-                           sql, stations, tables)
+from blotter.plans import (addresses, calendar, day_parts, geocoding, hotspots, income, leads, offences,
+                           patterns, quality, sql, stations, tables)
 from conftest import duckdb_rows, assert_same_rows
 
 CASES = [
@@ -50,6 +50,13 @@ CASES = [
     (offences.run_victim_sex_by_offence, offences.VICTIM_SEX_BY_OFFENCE_SQL),
     (offences.run_victim_age_profile_by_descent, offences.VICTIM_AGE_PROFILE_BY_DESCENT_SQL),
     (offences.run_co_reported_offences, offences.CO_REPORTED_OFFENCES_SQL),
+    (offences.run_latest_incident_by_area_offence, offences.LATEST_INCIDENT_BY_AREA_OFFENCE_SQL),
+    (leads.run_similar_cleared_cases, leads.SIMILAR_CLEARED_CASES_SQL),
+    (patterns.run_weekly_surge_alerts, patterns.WEEKLY_SURGE_ALERTS_SQL),
+    (patterns.run_near_repeat_by_offence, patterns.NEAR_REPEAT_BY_OFFENCE_SQL),
+    (addresses.run_incidents_by_street_block, addresses.INCIDENTS_BY_STREET_BLOCK_SQL),
+    (addresses.run_recover_missing_points, addresses.RECOVER_MISSING_POINTS_SQL),
+    (addresses.run_fill_zip_gaps, addresses.FILL_ZIP_GAPS_SQL),
     (geocoding.run_incident_zip_enrichment, geocoding.INCIDENT_ZIP_ENRICHMENT_SQL),
     (geocoding.run_ambiguous_geocodes, geocoding.AMBIGUOUS_GEOCODES_SQL),
     (geocoding.run_geocode_coverage_by_area, geocoding.GEOCODE_COVERAGE_BY_AREA_SQL),
