@@ -26,20 +26,25 @@ def _rarest_first(codes: str, common: list) -> Column:
     return F.transform(F.array_sort(placed), lambda p: p["code"])
 
 
-def _by_first_codes(df: DataFrame, codes: str, min_similarity: float) -> DataFrame:
-    """One row for each size that a similar set can have, and for each code one of which both share."""
-    own, t = F.size(codes), min_similarity
-    other = df.withColumn("_other", F.explode(F.sequence(
-        F.ceil(own * t - 1e-9).cast("int"), F.floor(own / t + 1e-9).cast("int"))))
-    shared = F.ceil((own + F.col("_other")) * (t / (1 + t)) - 1e-9).cast("int")
-    return (other.withColumn("_first", F.slice(codes, F.lit(1), F.greatest(own - shared + 1, F.lit(0))))
-            .withColumn("_code", F.explode("_first")))
+def _first(codes: Column, other_size: Column, min_similarity: float) -> Column:
+    """The codes of which a similar set of ``other_size`` must have one."""
+    shared = F.ceil((F.size(codes) + other_size) * (min_similarity / (1 + min_similarity)) - 1e-9)
+    return F.slice(codes, F.lit(1), F.greatest(F.size(codes) - shared.cast("int") + 1, F.lit(0)))
+
+
+def _by_first_codes(df: DataFrame, codes: str, min_similarity: float, own: str, other: str) -> DataFrame:
+    """A row for each size (``other``) that a similar set can have and each code that may link to it."""
+    size = F.size(codes)
+    sizes = F.sequence(F.ceil(size * min_similarity - 1e-9).cast("int"),
+                       F.floor(size / min_similarity + 1e-9).cast("int"))
+    return (df.where(size > 0).withColumn(own, size).withColumn(other, F.explode(sizes))
+            .withColumn("_code", F.explode(_first(F.col(codes), F.col(other), min_similarity))))
 
 
 def similar_sets(left: DataFrame, right: DataFrame, on: list[str], min_similarity: float) -> DataFrame:
     """Pairs of rows that agree in the columns ``on`` and whose ``codes`` are alike.
 
-    Both sides have an array ``codes`` without repeats; their other columns have different names.
+    Both sides have a sorted array ``codes`` without repeats; their other columns have different names.
     Returns the columns of both, ``codes`` being the left one's, with shared_codes and similarity.
     Each pair comes once. A row with a null in ``on``, or without codes, matches nothing. Rows that
     agree in all that matters should be gathered into one before.
@@ -49,18 +54,16 @@ def similar_sets(left: DataFrame, right: DataFrame, on: list[str], min_similarit
     common = (right.select(F.explode("codes").alias("code")).groupBy("code").agg(F.count("*").alias("n"))
               .orderBy(F.desc("n"), "code").limit(COMMON_CODES).collect())
     order = [row.code for row in reversed(common)]
-    ours = _by_first_codes(left.withColumn("_ours", _rarest_first("codes", order)), "_ours", min_similarity)
-    theirs = _by_first_codes(right.withColumn("_theirs", _rarest_first("codes", order)).drop("codes"),
-                             "_theirs", min_similarity)
-    ours = ours.withColumn("_size", F.size("_ours")).withColumnRenamed("_first", "_our_first")
-    theirs = (theirs.withColumnRenamed("_other", "_size").withColumn("_other", F.size("_theirs"))
-              .withColumnRenamed("_first", "_their_first"))
+    ours = _by_first_codes(left.withColumn("codes", _rarest_first("codes", order)), "codes", min_similarity,
+                           "_size", "_other")
+    theirs = _by_first_codes(right.withColumn("_theirs", _rarest_first("codes", order)).drop("codes"), "_theirs",
+                             min_similarity, "_other", "_size")
     # A pair meets at each code that both have among the first; only the first of these counts.
-    meeting = F.array_intersect("_our_first", "_their_first")[0] == F.col("_code")
-    shared = F.size(F.array_intersect("_ours", "_theirs"))
-    alike = (ours.join(theirs, [*on, "_size", "_other", "_code"]).where(meeting)
-             .withColumn("shared_codes", shared.cast("long"))
-             .withColumn("similarity", F.col("shared_codes") / (F.col("_size") + F.col("_other")
-                                                                 - F.col("shared_codes"))))
-    return alike.where(F.col("similarity") >= min_similarity).select(
-        *left.columns, *(c for c in right.columns if c not in (*on, "codes")), "shared_codes", "similarity")
+    meeting = F.array_intersect(_first(F.col("codes"), F.col("_other"), min_similarity),
+                                _first(F.col("_theirs"), F.col("_size"), min_similarity))[0]
+    shared = F.size(F.array_intersect("codes", "_theirs")).cast("long")
+    alike = (ours.join(theirs, [*on, "_size", "_other", "_code"]).where(meeting == F.col("_code"))
+             .withColumn("shared_codes", shared)
+             .withColumn("similarity", shared / (F.col("_size") + F.col("_other") - shared)))
+    return (alike.where(F.col("similarity") >= min_similarity).withColumn("codes", F.array_sort("codes"))
+            .select(*left.columns, *(c for c in right.columns if c not in (*on, "codes")), "shared_codes", "similarity"))
