@@ -21,8 +21,9 @@ from blotter.plans.income import MAX_ZIPS
 from blotter.plans.stations import with_assigned_station, with_nearest_station
 from blotter.session import scratch_path
 from blotter.sources import schemas as S
-from blotter.sources.ingest import (SOURCE_RANK, incident_segments, incidents, ingest_incidents,
-                                    ingest_lookup, merge_extracts, typed_geocodes, typed_income,
+from blotter.sources.batches import next_batch
+from blotter.sources.ingest import (SOURCE_RANK, add_incidents, incidents, ingest_incidents, ingest_lookup,
+                                    merge_extracts, merged_batches, typed_geocodes, typed_income,
                                     typed_stations, zip_incomes)
 from blotter.sources.readers import RawTables
 from blotter.sources.sinks import write_new_table
@@ -73,13 +74,12 @@ def merge_incidents(target: str, updates: DataFrame) -> None:
     moment leaves the table before or after the merge, and merging the same updates again
     leaves the same rows.
     """
-    spark, table = updates.sparkSession, incident_segments(target)
-    if not table.segments(spark):
+    spark, added = updates.sparkSession, False
+    if not next_batch(spark, target):
         raise ValueError(f"{target} holds no stored incident table")
-    added = False
     while not added:  # another writer may take the number first
-        number = table.next_number(spark)
-        added = table.add(updates.withColumn(SOURCE_RANK, F.lit(-number)), number)
+        number = next_batch(spark, target)
+        added = add_incidents(updates.withColumn(SOURCE_RANK, F.lit(-number)), target, number)
 
 
 def incident_upsert(history: DataFrame, recent: DataFrame, target: str) -> DataFrame:
@@ -88,11 +88,11 @@ def incident_upsert(history: DataFrame, recent: DataFrame, target: str) -> DataF
     Rerunning the job, or restarting it after a stop, leaves the same table: the base is
     written only if absent and the merge can be repeated.
     """
-    spark, table = history.sparkSession, incident_segments(target)
-    if not table.segments(spark):
-        table.add(merge_extracts(history, history.limit(0)).withColumn(SOURCE_RANK, F.lit(0)), 0)
+    spark = history.sparkSession
+    if not next_batch(spark, target):
+        add_incidents(merge_extracts(history, history.limit(0)).withColumn(SOURCE_RANK, F.lit(0)), target, 0)
     merge_incidents(target, merge_extracts(recent, recent.limit(0)))
-    return table.read(spark).select(*S.INCIDENT_COLUMNS)
+    return merged_batches(spark, target).select(*S.INCIDENT_COLUMNS)
 
 
 def run_incident_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from blotter.functions.dates import parse_report_date
 from blotter.functions.text import currency_amount, decimal_number, whole_number
 from blotter.sources import schemas as S
-from blotter.sources.segments import SegmentedTable
+from blotter.sources.batches import add_batch, next_batch, read_batches
 from blotter.sources.sinks import write_new_table, write_table_once
 
 SOURCE_RANK = "source_rank"  # 0 for the newer extract, 1 for the older one
@@ -50,10 +50,29 @@ def collapse_copies(tagged: DataFrame, columns=None, keep_rank: bool = False) ->
     return picked.select(*out)
 
 
-def incident_segments(path: str) -> SegmentedTable:
-    """An incident table kept as segments: rows with a source rank, of which each report number
-    keeps one as :func:`collapse_copies` does, in whatever order they were written."""
-    return SegmentedTable(path, lambda rows: collapse_copies(rows, keep_rank=True))
+def add_incidents(tagged: DataFrame, path: str, batch_id: int) -> bool:
+    """Add rows with a source rank as one batch of the incident table at ``path``, unless it is there.
+
+    They are sorted by report number, so that a search for some numbers can skip most of the table.
+    """
+    return add_batch(collapse_copies(tagged, keep_rank=True).sortWithinPartitions("dr_no"), path, batch_id)
+
+
+def merged_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """An incident table kept in batches: for each report number the row that :func:`collapse_copies`
+    keeps, in whatever order the rows were added; None before the first batch."""
+    rows = read_batches(spark, path)
+    return None if rows is None else collapse_copies(rows, keep_rank=True)
+
+
+def compact_incidents(spark: SparkSession, path: str, target: str) -> bool:
+    """Write the incident table at ``path`` as a table with one batch at ``target``.
+
+    A periodic job for tables of many batches. Later batches can go to ``target``, which continues the
+    numbers of ``path``.
+    """
+    return add_batch(merged_batches(spark, path).sortWithinPartitions("dr_no"), target,
+                     next_batch(spark, path) - 1)
 
 
 def merge_extracts(history: DataFrame, recent: DataFrame, columns=None) -> DataFrame:

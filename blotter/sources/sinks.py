@@ -37,7 +37,8 @@ def is_complete_table(spark: SparkSession, path: str) -> bool:
 def _write_and_publish(df: DataFrame, path: str, partition_by=None) -> bool:
     spark = df.sparkSession
     target = path.rstrip("/")
-    staging = f"{target}._staging-{uuid.uuid4().hex[:12]}"
+    # A name that readers of the folder around it skip.
+    staging = f"{target.rpartition('/')[0]}/_staging-{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

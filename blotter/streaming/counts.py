@@ -26,11 +26,12 @@ DAY_SEGMENT_KEYS = {"day_segment": lambda: day_segment("time_occ")}
 
 def maintain(spark: SparkSession, history_path: str, recent_path: str, base: str,
              rollups: dict[str, dict] | None = None,
-             max_files_per_trigger: int | None = 1) -> IncidentTable:
+             max_files_per_trigger: int | None = 1000) -> IncidentTable:
     """Run the incident stream to completion over the files present now.
 
     ``base`` holds the table, its rollups and the stream checkpoint; calling again with the same
-    ``base`` resumes from the checkpoint and processes only new files.
+    ``base`` resumes from the checkpoint and processes only new files. A batch takes up to
+    ``max_files_per_trigger`` files of each extract.
     """
     table = IncidentTable(
         path=f"{base}/incidents",

@@ -1,8 +1,8 @@
 """Keep the merged incident table, and counts over it, current as extract files arrive.
 
 Arriving rows are read as file streams with the fixed 28-column schema, each tagged with its
-extract's rank. Every micro-batch adds its own rows to a segmented table
-(:mod:`blotter.sources.segments`): for each report number the kept row is the smallest
+extract's rank. Every micro-batch adds its own rows to a table kept in batches
+(:mod:`blotter.sources.batches`): for each report number the kept row is the smallest
 ``(source rank, columns...)`` of all that arrived. That choice does not depend on the order in
 which rows arrive, so the table equals the batch merge, a newer-extract copy replacing an older
 one whenever either arrives; no row is dropped as late, since no watermark is involved.
@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.sources import schemas as S
-from blotter.sources.ingest import (NEWER, OLDER, SOURCE_RANK, collapse_copies, incident_segments,
-                                    parse_dates)
-from blotter.sources.segments import SegmentedTable
+from blotter.sources.batches import BATCH, add_batch, read_batches
+from blotter.sources.ingest import (NEWER, OLDER, SOURCE_RANK, add_incidents, collapse_copies,
+                                    merged_batches, parse_dates)
 
 
 def stream_location(spark: SparkSession, path: str) -> str:
@@ -69,38 +69,33 @@ class Rollup:
     keys: dict[str, Callable[[], Column]]
     where: Callable[[], Column] | None = None
 
-    @property
-    def table(self) -> SegmentedTable:
-        return SegmentedTable(self.path, lambda rows: rows.groupBy(*self.keys).agg(
-            F.sum("change").alias("change"), F.max("batch_id").alias("batch_id")))
-
-    def changes_by(self, versions: DataFrame, batch_id: int) -> DataFrame:
+    def changes_by(self, versions: DataFrame) -> DataFrame:
         """Count changes per key from incident versions that came (1) or went (-1). A key that
         a batch touched without changing its count stays, with a change of 0."""
         if self.where is not None:
             versions = versions.where(self.where())
         return (versions.groupBy(*[f().alias(n) for n, f in self.keys.items()])
-                .agg(F.sum("change").alias("change"))
-                .withColumn("batch_id", F.lit(int(batch_id)).cast("long")))
+                .agg(F.sum("change").alias("change")))
 
-    def _none(self, spark: SparkSession) -> DataFrame:
-        rows = spark.createDataFrame([], S.INCIDENT_SCHEMA)
-        return self.changes_by(rows.withColumn("change", F.lit(0)), 0)
+    def changes(self, spark: SparkSession) -> DataFrame:
+        """All changes so far, each with its batch_id."""
+        stored = read_batches(spark, self.path)
+        if stored is None:
+            none = spark.createDataFrame([], S.INCIDENT_SCHEMA).withColumn("change", F.lit(0))
+            return self.changes_by(none).withColumn(BATCH, F.lit(0).cast("long"))
+        return stored
 
     def totals(self, spark: SparkSession) -> DataFrame:
         """Incidents per key now; keys without any are left out."""
-        stored = self.table.read(spark)
-        return ((self._none(spark) if stored is None else stored)
-                .select(*self.keys, F.col("change").alias("incident_count"))
+        return (self.changes(spark).groupBy(*self.keys).agg(F.sum("change").alias("incident_count"))
                 .where(F.col("incident_count") > 0))
 
     def change_log(self, spark: SparkSession) -> DataFrame:
         """For each batch the keys it touched and their counts after it (0 for a key that lost
         its last incident)."""
-        stored = self.table.writes(spark)
-        so_far = Window.partitionBy(*self.keys).orderBy("batch_id")
-        return ((self._none(spark) if stored is None else stored)
-                .select("batch_id", *self.keys, F.sum("change").over(so_far).alias("incident_count")))
+        so_far = Window.partitionBy(*self.keys).orderBy(BATCH)
+        return self.changes(spark).select(BATCH, *self.keys,
+                                          F.sum("change").over(so_far).alias("incident_count"))
 
 
 @dataclass
@@ -112,22 +107,24 @@ class IncidentTable:
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Add one micro-batch of tagged raw rows to the table and its changes to the rollups."""
-        spark, table = batch.sparkSession, incident_segments(self.path)
-        table.add(collapse_copies(batch, keep_rank=True), batch_id)
+        spark = batch.sparkSession
+        add_incidents(batch, self.path, batch_id)
         if not self.rollups:
             return
-        arrived = table.read_write(spark, batch_id)
+        rows = read_batches(spark, self.path)
+        arrived = rows.where(F.col(BATCH) == batch_id).drop(BATCH)
         numbers = arrived.select(F.col("dr_no").alias("_arrived"))
-        # Versions that earlier batches left of the report numbers in this one.
-        before = table.read(spark, before=batch_id, pick=lambda rows: rows.join(
-            numbers, F.col("dr_no").eqNullSafe(F.col("_arrived")), "left_semi"))
-        versions = arrived.withColumn("change", F.lit(1))
-        if before is not None:
-            versions = (table.combine(before.unionByName(arrived)).withColumn("change", F.lit(1))
-                        .unionByName(before.withColumn("change", F.lit(-1))))
-        versions = parse_dates(versions).persist()
+        # What earlier batches left of the report numbers in this one. Files are sorted by report number,
+        # so the range of the numbers lets the scan skip those of other years.
+        low, high = numbers.agg(F.min("_arrived"), F.max("_arrived")).first()
+        earlier = rows.where((F.col(BATCH) < batch_id) & (F.col("dr_no").between(low, high) | F.col("dr_no").isNull()))
+        before = collapse_copies(earlier.drop(BATCH).join(
+            numbers, F.col("dr_no").eqNullSafe(F.col("_arrived")), "left_semi"), keep_rank=True)
+        versions = parse_dates(
+            collapse_copies(before.unionByName(arrived), keep_rank=True).withColumn("change", F.lit(1))
+            .unionByName(before.withColumn("change", F.lit(-1)))).persist()
         for rollup in self.rollups.values():
-            rollup.table.add(rollup.changes_by(versions, batch_id), batch_id)
+            add_batch(rollup.changes_by(versions), rollup.path, batch_id)
         versions.unpersist()
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True,
@@ -143,7 +140,7 @@ class IncidentTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table in the incident schema, dates parsed; empty before the first batch."""
-        stored = incident_segments(self.path).read(spark)
+        stored = merged_batches(spark, self.path)
         if stored is None:
             return spark.createDataFrame([], S.INCIDENT_SCHEMA)
         return parse_dates(stored).select(*S.INCIDENT_COLUMNS)

@@ -88,17 +88,25 @@ def test_upsert_is_idempotent(spark, odd, scratch):
 
 
 def test_a_small_update_writes_only_its_rows(spark, odd, scratch):
-    from blotter.sources.ingest import incident_segments, merge_extracts
+    from blotter.sources.batches import next_batch, read_batches
+    from blotter.sources.ingest import compact_incidents, merge_extracts, merged_batches
     raw = RawTables(spark, odd)
     target = f"{scratch}/updated"
     before = tables.incident_upsert(raw.history, raw.recent, target).count()
     one = merge_extracts(raw.history.limit(0), raw.recent.where("dr_no is not null").limit(1))
     tables.merge_incidents(target, one.withColumn("status", F.lit("ZZ")))
-    stored = incident_segments(target)
-    assert stored.read_write(spark, stored.next_number(spark) - 1).count() == 1
-    after = stored.read(spark)
+    last = next_batch(spark, target) - 1
+    assert read_batches(spark, target).where(F.col("batch_id") == last).count() == 1
+    after = merged_batches(spark, target)
     assert after.count() == before
     assert after.where("status = 'ZZ'").count() == 1
+    # The compacted table has the same rows in one batch and takes further updates.
+    compact = f"{scratch}/compact"
+    assert compact_incidents(spark, target, compact)
+    assert merged_batches(spark, compact).exceptAll(after).count() == 0
+    assert read_batches(spark, compact).count() == before
+    tables.merge_incidents(compact, one.withColumn("status", F.lit("YY")))
+    assert merged_batches(spark, compact).where("status = 'YY'").count() == 1
 
 
 def test_top_offences_keep_ties(spark, odd):

@@ -130,26 +130,25 @@ def tagged(raw):
 
 
 def test_any_stop_is_repaired_by_a_replay(spark, small, scratch, monkeypatch):
-    from blotter.sources import segments
+    from blotter.sources import batches
     from blotter.streaming.incidents import IncidentTable, Rollup
-    monkeypatch.setattr(segments, "FANOUT", 2)
     rows = tagged(RawTables(spark, small)).withColumn("part", F.abs(F.hash("dr_no", "status")) % 4)
-    batches = [rows.where(F.col("part") == i).drop("part") for i in range(4)]
+    deliveries = [rows.where(F.col("part") == i).drop("part") for i in range(4)]
 
     def table(name):
         base = os.path.join(scratch, name)
         return IncidentTable(f"{base}/t", {"daily": Rollup(f"{base}/r", DAILY_AREA_KEYS)})
 
     def apply(kept):
-        for number, batch in enumerate(batches):
+        for number, batch in enumerate(deliveries):
             kept.apply_batch(batch, number)
         return [as_set(kept.read(spark)), sorted(map(str, kept.rollups["daily"].totals(spark).collect())),
                 sorted(map(str, kept.rollups["daily"].change_log(spark).collect()))]
 
     want = apply(table("whole"))
-    write, stops = segments.write_table_once, 0
-    # Before a rollup, before a merge of segments, and before and within a merge of merged ones.
-    for stop_at in (1, 3, 8, 10):
+    write, stops = batches.write_table_once, 0
+    # Before the first rows and the last ones, and before a rollup's first and last changes.
+    for stop_at in (0, 1, 6, 7):
         kept, calls = table(f"stopped-{stop_at}"), []
 
         def stopping(df, path):
@@ -158,11 +157,11 @@ def test_any_stop_is_repaired_by_a_replay(spark, small, scratch, monkeypatch):
                 raise InterruptedError(path)
             return write(df, path)
 
-        monkeypatch.setattr(segments, "write_table_once", stopping)
+        monkeypatch.setattr(batches, "write_table_once", stopping)
         try:
             apply(kept)
         except InterruptedError:
             stops += 1
-        monkeypatch.setattr(segments, "write_table_once", write)
+        monkeypatch.setattr(batches, "write_table_once", write)
         assert apply(kept) == want
     assert stops == 4
