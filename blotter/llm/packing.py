@@ -13,11 +13,10 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +28,14 @@ END_TOKEN = 0
 #: Sequences with at most this share of their length free are not packed again.
 NEARLY_FULL = 1 / 256
 ITEMS_PER_TASK = 100_000
-CACHED_WORDS = 300_000
+#: All tasks get the ids of this many frequent words, found in a sample of the documents. Others are
+#: looked up where they occur; the sample changes no id.
+FREQUENT_WORDS = 1 << 17
+SAMPLE_ONE_IN = 20
+#: A task forgets all but the frequent words once it knows more than this many.
+KNOWN_WORDS = 600_000
+#: White space between words, the same as where Python splits bytes.
+SPACE = r"[ \t\n\x0B\f\r]+"
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -59,19 +65,28 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return bins, offsets
 
 
-@lru_cache(maxsize=1)
-def _known_words(definition: str) -> dict[bytes, bytes]:
-    """The ids of words that this Python worker has met, kept from task to task."""
-    return {}
+def check_splits_words(definition: str) -> None:
+    """Raise unless the tokenizer gives a word the same ids alone as between others."""
+    tokenizer = load(definition)
+    for text in ("one  two,\tThree\n\n it's 12 ", " \u00c9t\u00e9 -- x\u00a0y\r\nend"):
+        parts = [i for word in text.encode().split() for i in tokenizer.encode(word.decode(), add_special_tokens=False).ids]
+        if tokenizer.encode(text, add_special_tokens=False).ids != parts:
+            raise ValueError("the tokenizer must drop white space and split there")
 
 
-def _learn(words: list[bytes], known: dict[bytes, bytes], definition: str) -> None:
-    if len(known) > CACHED_WORDS:
-        known.clear()
-    new = list({word for word in words if word not in known})
-    found = load(definition).encode_batch_fast([word.decode("utf-8", "replace") for word in new],
+def word_ids(words: list[bytes], definition: str) -> dict[bytes, bytes]:
+    """The ids of each word as little-endian 32-bit integers."""
+    found = load(definition).encode_batch_fast([word.decode("utf-8", "replace") for word in words],
                                                add_special_tokens=False)
-    known.update((word, np.array(x.ids, "<u4").tobytes()) for word, x in zip(new, found))
+    return {word: np.array(x.ids, "<u4").tobytes() for word, x in zip(words, found)}
+
+
+def frequent_words(docs: DataFrame) -> list[bytes]:
+    """The most frequent words of a sample of the documents."""
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_ONE_IN)) == 0)
+    words = sample.select(F.explode(F.split("text", SPACE)).alias("word")).groupBy("word").count()
+    top = words.where("count > 1").orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS)
+    return [row.word.encode() for row in top.select("word").collect()]
 
 
 def _first_sequence() -> int:
@@ -79,24 +94,22 @@ def _first_sequence() -> int:
     return TaskContext.get().partitionId() << 33
 
 
-def _cut_and_pack(definition: str, capacity: int):
+def _cut_and_pack(definition: str, capacity: int, frequent: Broadcast):
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _known_words(definition)
         end, full = np.array([END_TOKEN], "<u4").tobytes(), 4 * capacity
-        ids, rows = [], []
+        ids, rows, known = [], [], dict(frequent.value)
         for batch, texts in w.blocks(batches):
-            for start, stop in zip(texts.offsets[:-1].tolist(), texts.offsets[1:].tolist()):
-                words = texts.data[start:stop].tobytes().split()
-                try:
-                    tokens = b"".join([known[word] for word in words]) + end
-                except KeyError:
-                    _learn(words, known, definition)
-                    tokens = b"".join([known[word] for word in words]) + end
-                rows += [(len(ids), i, at // 4, min(full, len(tokens) - at) // 4,
+            split = [texts.data[start:stop].tobytes().split()
+                     for start, stop in zip(texts.offsets[:-1].tolist(), texts.offsets[1:].tolist())]
+            if len(known) > KNOWN_WORDS:
+                known = dict(frequent.value)
+            known |= word_ids(list(set().union(*split).difference(known)), definition)
+            for number, words in enumerate(split, len(ids)):
+                tokens = b"".join(map(known.__getitem__, words)) + end
+                rows += [(number, i, at // 4, min(full, len(tokens) - at) // 4,
                           zlib.crc32(tokens[at:at + full]))
                          for i, at in enumerate(range(0, len(tokens), full))]
-                ids.append(None)
-            ids[-batch.num_rows:] = batch.column("doc_id").to_pylist()
+            ids += batch.column("doc_id").to_pylist()
         if not rows:
             return
         row, piece, start, length, checksum = np.array(rows, np.int64).T
@@ -134,9 +147,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) -
     that repeat are packed as often as they come.
     """
     definition = read_definition(tokenizer_path)
+    check_splits_words(definition)
+    frequent = docs.sparkSession.sparkContext.broadcast(word_ids(frequent_words(docs), definition))
     kind = docs.schema["doc_id"].dataType.simpleString()
     pieces = stored(docs.select("doc_id", "text").mapInArrow(
-        _cut_and_pack(definition, capacity),
+        _cut_and_pack(definition, capacity, frequent),
         f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint, "
         "sequence_id bigint, offset bigint, used bigint"), "pieces")
     room_left = F.col("used") < capacity - math.ceil(capacity * NEARLY_FULL)
@@ -159,7 +174,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) -
         open_bins = moved.where((F.col("shift") == 0) & room_left).select(
             F.col("target").alias("sequence_id"), "used")
         before_round, count = count, open_bins.count()
-        if tasks == 1 or count > 0.99 * before_round:
+        # Without any merge among so many, none are left that fit together.
+        if tasks == 1 or count == before_round:
             break
     placed = pieces.drop("used")
     if moves is None:

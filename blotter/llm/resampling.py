@@ -1,12 +1,13 @@
 """Selecting documents that resemble good ones, by importance resampling.
 
 Two generative models of hashed n-grams, one of good documents and one of all documents, give
-each n-gram a log ratio; a text's mean over its n-grams is its log importance weight, up to a
-factor. N-grams are single words (A-Z in lower case), runs of symbols, and a word that follows
-itself. Ratios that the counts don't support clearly are taken as zero, so that rare words don't
-decide. Documents are then drawn without replacement in proportion to their weights: add Gumbel
-noise to the log weights and keep the k largest. The noise of a document depends on its doc_id
-alone, so reruns keep the same documents.
+each n-gram a log ratio; the sum over a text's n-grams is its log importance weight. N-grams are
+single words (A-Z in lower case), runs of symbols, and a word that follows itself. The good model is
+sparse: it differs from that of all documents only where the counts clearly do. Otherwise small
+differences, such as a language that is a little rarer among the labelled documents, would add up over
+a text and hide the words that matter. Documents are drawn without replacement in proportion to their weights: add Gumbel noise to the log weights and
+keep the k largest. Sums grow with the length of a text, so documents compete with those of similar
+length. The noise of a document depends on its doc_id alone, so reruns keep the same documents.
 """
 
 from __future__ import annotations
@@ -27,10 +28,13 @@ from blotter.llm.store import stored
 LABELLED_SAMPLE = 40_000
 BUCKETS = 1 << 20
 SYMBOLS = ~(w.ALPHANUMERIC | ~w.NOT_SPACE)
+#: Both models count every n-gram this often before any text.
 PSEUDO_COUNT = 2.0
+#: The models differ in n-grams whose log ratio and whose standard deviations from chance reach these.
 CLEAR_RATIO, CLEAR_DEVIATIONS = 1.0, 4.0
-#: A text's mean is taken over so many neutral n-grams more, and its weight is this much sharper.
-NEUTRAL_NGRAMS, SHARPNESS = 100, 2000.0
+#: Lengths are grouped by powers of two; a group has this many good documents to set its number by.
+GOOD_IN_GROUP = 50
+LENGTHS = 40
 #: A lost good document counts as much as this many caught bad ones.
 LOSS_WEIGHT = 5
 REPEATED_WORD = np.uint64(1)
@@ -38,10 +42,10 @@ BINS = 4096
 
 
 class Selection(NamedTuple):
-    """What decides about a text: log ratios by n-gram bucket, and the key it must reach."""
+    """What decides about a text: log ratios by n-gram bucket, and the key it must reach by length."""
 
     ratios: np.ndarray
-    least_key: float
+    least_keys: np.ndarray
 
 
 def ngram_buckets(texts: w.Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -73,19 +77,27 @@ def ngram_counts(docs: DataFrame) -> np.ndarray:
 
 
 def log_ratios(every: np.ndarray, good: np.ndarray) -> np.ndarray:
-    """Log ratio of the good model to the model of all texts, zero where it isn't clear."""
+    """Log ratio of the good model to the model of all texts.
+
+    The good model has its own probability for n-grams that are clearly rarer or more frequent in good
+    texts. It shares what is left among the others as all texts do.
+    """
     expected = every * (good.sum() / max(1, every.sum()))
     ratio = np.log((good + PSEUDO_COUNT) / (expected + PSEUDO_COUNT))
     clear = ((np.abs(ratio) >= CLEAR_RATIO)
              & (np.abs(good - expected) >= CLEAR_DEVIATIONS * np.sqrt(expected + 1)))
-    return np.where(clear, ratio, 0.0)
+    rest = ~clear & (expected > 0)
+    left = max(1.0, (expected[clear] * (1 - np.exp(ratio[clear]))).sum() + expected[rest].sum())
+    return np.where(clear, ratio, np.log(left / max(1.0, expected[rest].sum())))
 
 
-def _log_weights(texts: w.Texts, ratios: np.ndarray) -> np.ndarray:
+def _log_weights(texts: w.Texts, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log weight of each text, and the power of two that its number of n-grams reaches."""
     rows, buckets = ngram_buckets(texts)
     n = len(texts.offsets) - 1
-    return (SHARPNESS * np.bincount(rows, ratios[buckets], minlength=n)
-            / (np.bincount(rows, minlength=n) + NEUTRAL_NGRAMS))
+    sizes = np.bincount(rows, minlength=n)
+    return (np.bincount(rows, ratios[buckets], minlength=n),
+            np.minimum(np.frexp(sizes)[1], LENGTHS - 1).astype(np.int64))
 
 
 #: Gumbel noise from a hash of the doc_id.
@@ -126,64 +138,76 @@ def kth_largest(df: DataFrame, column: str, k: int) -> float:
 
 
 def score(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
-    """doc_id, log_weight and key (the log weight with noise) of each document."""
+    """doc_id, log_weight, key (the log weight with noise) and length (a power of two) of each document."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in w.blocks(batches):
-            weights = _log_weights(texts, model.value)
+            weights, lengths = _log_weights(texts, model.value)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(weights),
-                 pa.array(weights + batch.column("noise").to_numpy())],
-                ["doc_id", "log_weight", "key"])
+                 pa.array(weights + batch.column("noise").to_numpy()), pa.array(lengths)],
+                ["doc_id", "log_weight", "key", "length"])
     model = docs.sparkSession.sparkContext.broadcast(ratios)
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text", F.expr(NOISE).alias("noise")).mapInArrow(
-        run, f"doc_id {kind}, log_weight double, key double")
+        run, f"doc_id {kind}, log_weight double, key double, length long")
+
+
+def length_groups(lengths: np.ndarray) -> list[tuple[int, int]]:
+    """Ranges of lengths, from the shortest on, that hold enough of the given good documents each."""
+    counts, groups, start = np.bincount(lengths, minlength=LENGTHS), [], 0
+    for end in range(1, LENGTHS + 1):
+        if counts[start:end].sum() >= GOOD_IN_GROUP and counts[end:].sum() >= GOOD_IN_GROUP or end == LENGTHS:
+            groups.append((start, end))
+            start = end
+    return groups
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> tuple[Selection, DataFrame]:
     """Learn what to keep; also returns every document's scores.
 
     Good documents have quality 1 and are not toxic; a document labelled both ways is not
-    good. The number k of documents to draw is the number whose weight lies on the good side
-    of the cutoff that parts the held-out labelled documents best. Without good labels, or
-    with nothing else, all documents are kept.
+    good. The number k of documents to draw from those of similar length is the number whose weight
+    lies on the good side of the cutoff that parts the held-out labelled ones among them best. Without
+    good labels, or with nothing else, all documents are kept.
     """
     sample = (labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id")
               .agg((F.min("quality") > 0).alias("fine"), F.max(F.coalesce("toxic", F.lit(0))).alias("toxic"))
               .select("doc_id", F.expr("fine AND toxic = 0").alias("good"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_SAMPLE))
-    # Both models take one document of each text, so that copies don't pose as evidence.
-    texts = docs.select("doc_id", F.xxhash64("text").alias("same"))
-    distinct = stored(texts.join(F.broadcast(sample), "doc_id")
-                      .groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.min("good").alias("good"))
-                      .withColumn("held_out", F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(4)) == 0),
-                      "labelled")
+    held_out = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(4)) == 0
+    labelled = stored(docs.select("doc_id", F.xxhash64("text").alias("same")).join(F.broadcast(sample), "doc_id")
+                      .withColumn("held_out", held_out), "labelled")
+    # Both models count copies as often as they come, so that these don't tell them apart.
     good = ngram_counts(docs.select("doc_id", "text").join(
-        F.broadcast(distinct.where("good AND NOT held_out").select("doc_id")), "doc_id"))
-    ratios = np.zeros(BUCKETS)
-    if good.any():
-        first = stored(texts.groupBy("same").agg(F.min("doc_id").alias("first_id")).select("first_id"),
-                       "distinct-texts")
-        every = docs.select("doc_id", "text").join(first, F.col("doc_id").eqNullSafe(F.col("first_id")),
-                                                   "left_semi")
-        ratios = log_ratios(ngram_counts(every), good)
+        F.broadcast(labelled.where("good AND NOT held_out").select("doc_id").distinct()), "doc_id"))
+    # Texts that the model hasn't seen set the cutoffs, each once.
+    unseen = (labelled.groupBy("same").agg(F.min("held_out").alias("unseen"), F.min("doc_id").alias("doc_id"),
+                                           F.min("good").alias("good")).where("unseen").select("doc_id", "good"))
+    ratios = log_ratios(ngram_counts(docs), good) if good.any() else np.zeros(BUCKETS)
     scored = stored(score(docs, ratios), "weights")
-    held_out = scored.join(F.broadcast(distinct.where("held_out").select("doc_id", "good")),
-                           "doc_id").select("log_weight", "good").toArrow()
-    least = cutoff(held_out["log_weight"].to_numpy(),
-                   held_out["good"].to_numpy().astype(bool))
-    k = scored.where(F.col("log_weight") >= least).count()
-    return Selection(ratios, kth_largest(scored, "key", k) if k else np.inf), scored
+    tested = scored.join(F.broadcast(unseen), "doc_id").select("log_weight", "length", "good").toArrow()
+    weights, lengths = tested["log_weight"].to_numpy(), tested["length"].to_numpy()
+    is_good = tested["good"].to_numpy().astype(bool)
+    least_keys = np.full(LENGTHS, -np.inf)
+    for start, end in length_groups(lengths[is_good]):
+        own = (lengths >= start) & (lengths < end)
+        least = cutoff(weights[own], is_good[own])
+        if least > -np.inf:
+            group = scored.where((F.col("length") >= start) & (F.col("length") < end))
+            k = group.where(F.col("log_weight") >= least).count()
+            least_keys[start:end] = kth_largest(group, "key", k) if k else np.inf
+    return Selection(ratios, least_keys), scored
 
 
 def resample(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """One row per document: doc_id, log_weight, key and kept (among the k largest keys).
+    """One row per document: doc_id, log_weight, key and kept (among the k largest keys of its length).
 
-    An empty or null text has weight 0, like a text of neutral words. Repeated rows share their
-    key and fate.
+    An empty or null text has weight 0. Repeated rows share their key and fate.
     """
     selection, scored = fit(docs, labels)
-    return scored.withColumn("kept", F.col("key") >= selection.least_key)
+    least = F.array(*(F.lit(float(key)) for key in selection.least_keys))
+    return scored.select("doc_id", "log_weight", "key",
+                         (F.col("key") >= F.get(least, F.col("length").cast("int"))).alias("kept"))
 
 
 def keep_selected(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -194,8 +218,9 @@ def keep_selected(docs: DataFrame, labels: DataFrame) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Columns are taken by place, since their names may repeat.
         for batch, texts in w.blocks(batches, text):
-            keys = _log_weights(texts, model.value.ratios) + batch.column(noise).to_numpy()
-            kept = batch.filter(pa.array(keys >= model.value.least_key))
+            weights, lengths = _log_weights(texts, model.value.ratios)
+            keys = weights + batch.column(noise).to_numpy()
+            kept = batch.filter(pa.array(keys >= model.value.least_keys[lengths]))
             yield pa.RecordBatch.from_arrays(kept.columns[:noise], names)
 
     names, text, noise = docs.columns, docs.columns.index("text"), len(docs.columns)
