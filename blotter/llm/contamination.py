@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.store import stored
+from blotter.llm.store import stored, unused_name
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -68,7 +68,7 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     rarest word that led there. With ``near_words``, places where at least so many of the words
     around it stand near the rarest word, in any order, follow as inexact matches.
     """
-    items = stored(benchmark.where("item_id IS NOT NULL").select(
+    items = stored(benchmark.select(
         "item_id", words_of("text").alias("words")).where("size(words) > 0").distinct()
         .withColumn("item", F.xxhash64("item_id", "words")), "items")
     terms = stored(items.select(F.explode("words").alias("term")).distinct(), "terms")
@@ -102,8 +102,8 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10,
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """One row per document: doc_id, n_words, n_hit (words inside matches) and the sorted item_ids.
 
-    A null text has no words, and neither has an item with a null text; items without an
-    item_id are skipped. Repeated rows get the same result each.
+    A null text has no words, and neither has an item with a null text. Words of items without an
+    item_id are hit like others, but such items are not listed. Repeated rows get the same result each.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     hits = (find_matches(keyed, benchmark, window).groupBy("key").agg(
@@ -121,7 +121,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows of ``docs`` in which no window of a benchmark item occurs."""
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    found = stored(find_matches(keyed.select("text", F.col("_key").alias("key")), benchmark, window)
-                   .select(F.col("key").alias("_key")).distinct(), "contaminated")
-    return keyed.join(found, "_key", "left_anti").select(*docs.columns)
+    own = unused_name(docs, "key")
+    keyed = docs.withColumn(own, F.xxhash64("doc_id", "text"))
+    found = stored(find_matches(keyed.select("text", F.col(own).alias("key")), benchmark, window)
+                   .select(F.col("key").alias(own)).distinct(), "contaminated")
+    return keyed.join(found, own, "left_anti").drop(own)
