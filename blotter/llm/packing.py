@@ -33,7 +33,8 @@ ITEMS_PER_TASK = 100_000
 FREQUENT_WORDS = 1 << 17
 SAMPLE_ONE_IN = 20
 #: A task forgets all but the frequent words once it knows more than this many.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 450_000
+WORDS_AT_ONCE = 5000
 #: White space between words, the same as where Python splits bytes.
 SPACE = r"[ \t\n\x0B\f\r]+"
 
@@ -76,9 +77,13 @@ def check_splits_words(definition: str) -> None:
 
 def word_ids(words: list[bytes], definition: str) -> dict[bytes, bytes]:
     """The ids of each word as little-endian 32-bit integers."""
-    found = load(definition).encode_batch_fast([word.decode("utf-8", "replace") for word in words],
-                                               add_special_tokens=False)
-    return {word: np.array(x.ids, "<u4").tobytes() for word, x in zip(words, found)}
+    ids = {}
+    for start in range(0, len(words), WORDS_AT_ONCE):
+        some = words[start:start + WORDS_AT_ONCE]
+        found = load(definition).encode_batch_fast([word.decode("utf-8", "replace") for word in some],
+                                                   add_special_tokens=False)
+        ids.update((word, np.array(x.ids, "<u4").tobytes()) for word, x in zip(some, found))
+    return ids
 
 
 def frequent_words(docs: DataFrame) -> list[bytes]:
@@ -98,7 +103,7 @@ def _cut_and_pack(definition: str, capacity: int, frequent: Broadcast):
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end, full = np.array([END_TOKEN], "<u4").tobytes(), 4 * capacity
         ids, rows, known = [], [], dict(frequent.value)
-        for batch, texts in w.blocks(batches):
+        for batch, texts in w.blocks(batches, limit=1 << 20):
             split = [texts.data[start:stop].tobytes().split()
                      for start, stop in zip(texts.offsets[:-1].tolist(), texts.offsets[1:].tolist())]
             if len(known) > KNOWN_WORDS:
