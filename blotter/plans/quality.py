@@ -17,7 +17,7 @@ from blotter.plans.common import count_as, reference_sql
 from blotter.sources import schemas as S
 from blotter.sources.ingest import incidents, merge_extracts
 from blotter.sources.readers import RawTables
-from blotter.sources.sinks import write_table_once
+from blotter.sources.sinks import stored, write_table_once
 
 
 def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
@@ -257,16 +257,16 @@ def quarantine_invalid_incidents(incidents_df: DataFrame, valid_target: str,
     """Write valid incidents and quarantined incidents (with all their reasons) as two
     tables; return one row per quarantined incident and failed rule.
 
-    The classified table is checkpointed once, so both writes read the same rows and the
+    The classified table is stored once, so both writes read the same rows and the
     merge behind ``incidents_df`` runs once; every incident lands in exactly one table.
     Each table is written only if it is not already complete, so a rerun after a stop
     between the two writes finishes the missing one.
     """
-    classified = with_failed_rules(incidents_df).checkpoint(eager=True)
+    classified = stored(with_failed_rules(incidents_df), "classified")
     write_table_once(classified.where(F.size("reasons") == 0).drop("reasons"), valid_target)
     write_table_once(classified.where(F.size("reasons") > 0), quarantine_target)
-    stored = incidents_df.sparkSession.read.parquet(quarantine_target)
-    return stored.select("dr_no", F.explode("reasons").alias("reason"))
+    quarantined = incidents_df.sparkSession.read.parquet(quarantine_target)
+    return quarantined.select("dr_no", F.explode("reasons").alias("reason"))
 
 
 def run_quarantine_invalid_incidents(spark: SparkSession, folder: str) -> DataFrame:
