@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.clock import is_hhmm
 from blotter.functions.dates import parse_report_date
+from blotter.operators.repeats import split_repeated
 from blotter.plans.common import count_as, reference_sql
 from blotter.sources import schemas as S
 from blotter.sources.ingest import incidents, merge_extracts
@@ -136,7 +137,7 @@ def duplicate_report_audit(history: DataFrame, recent: DataFrame) -> DataFrame:
     distinct versions (all 28 columns, NULL equal to NULL) and whether versions conflict."""
     tagged = (history.withColumn("_older", F.lit(1))
               .unionByName(recent.withColumn("_older", F.lit(0))))
-    versions = tagged.groupBy(*S.INCIDENT_COLUMNS).agg(
+    versions = split_repeated(tagged, "dr_no")[1].groupBy(*S.INCIDENT_COLUMNS).agg(
         F.sum("_older").alias("h"), F.sum(1 - F.col("_older")).alias("r"))
     per_id = versions.groupBy("dr_no").agg(
         F.sum("h").cast("bigint").alias("history_rows"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from blotter.operators import repeats
+from blotter.plans import quality
 from blotter.sources import schemas as S
 from blotter.sources.ingest import merge_extracts
 
@@ -38,3 +39,10 @@ def test_merging_whole_rows(spark):
     assert merges_only_marked_rows(merged)
     assert sorted((r.dr_no or "", r.status) for r in merged.collect()) == [
         ("", "AA"), ("1", "IC"), ("2", "AA"), ("3", "AA")]
+
+
+def test_auditing_copies(spark):
+    older, newer = extract(spark, ["1", "2", "2", None, None]), extract(spark, ["2", "3", None], "AA")
+    audit = quality.duplicate_report_audit(older, newer)
+    assert merges_only_marked_rows(audit)
+    assert [tuple(r) for r in audit.collect()] == [(None, 2, 1, 2, True), ("2", 2, 1, 2, True)]
