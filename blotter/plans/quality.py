@@ -1,9 +1,9 @@
 """Data quality of the raw extracts and of the merged incident table.
 
-Each report is a chain of aggregations over one scan of its inputs: rows are first grouped
-by their full content (which also collapses exact repeats on the map side), then by report
-number, then into totals. Nothing is collected to the driver and no group needs all its rows
-in one place.
+Rows whose report number may occur several times are grouped by their full content (which also
+collapses exact repeats on the map side), then by report number, then into totals. All other rows
+are counted where they are. Nothing is collected to the driver and no group needs all its rows in
+one place.
 """
 
 from __future__ import annotations
@@ -68,25 +68,17 @@ def _row_flags() -> dict:
 
 def extract_quality(extract: DataFrame, table_name: str) -> DataFrame:
     """Rule violation counts of one raw extract: ``table_name, rule, row_count``."""
-    flags = _row_flags()
-    versions = extract.groupBy(*S.INCIDENT_COLUMNS).agg(count_as("n"))
-    flagged = versions.select(
-        "dr_no", "n", *[F.when(cond, F.col("n")).otherwise(0).alias(name)
-                        for name, cond in flags.items()])
-    per_id = flagged.groupBy("dr_no").agg(
-        F.sum("n").alias("n"), count_as("versions"),
-        *[F.sum(name).alias(name) for name in flags])
-    totals = per_id.agg(
-        F.sum("n").alias("rows"), F.sum("versions").alias("distinct_rows"),
-        count_as("distinct_ids"), *[F.sum(name).alias(name) for name in flags])
-    measures = totals.select(
-        (F.col("rows") - F.col("distinct_rows")).alias("repeated_row"),
-        (F.col("rows") - F.col("distinct_ids")).alias("repeated_dr_no"),
-        *[F.col(name) for name in flags])
-    long = (measures.select(*[F.coalesce(F.col(r), F.lit(0)).cast("bigint").alias(r)
-                              for r in QUALITY_RULES])
-            .unpivot([], list(QUALITY_RULES), "rule", "row_count"))
-    return long.select(F.lit(table_name).alias("table_name"), "rule", "row_count")
+    versions = split_repeated(extract, "dr_no")[1].groupBy(*S.INCIDENT_COLUMNS).agg(count_as("n"))
+    per_id = versions.groupBy("dr_no").agg(F.sum("n").alias("n"), count_as("versions"))
+    repeats = per_id.agg(F.sum(F.col("n") - F.col("versions")).alias("repeated_row"),
+                         F.sum(F.col("n") - 1).alias("repeated_dr_no"))
+    violations = extract.agg(*[F.count_if(cond).alias(name) for name, cond in _row_flags().items()])
+
+    def long(measures: DataFrame) -> DataFrame:
+        return (measures.select(*[F.coalesce(F.col(r), F.lit(0)).cast("bigint").alias(r) for r in measures.columns])
+                .unpivot([], measures.columns, "rule", "row_count")
+                .select(F.lit(table_name).alias("table_name"), "rule", "row_count"))
+    return long(repeats).unionByName(long(violations))
 
 
 def data_quality_report(history: DataFrame, recent: DataFrame) -> DataFrame:

@@ -46,3 +46,12 @@ def test_auditing_copies(spark):
     audit = quality.duplicate_report_audit(older, newer)
     assert merges_only_marked_rows(audit)
     assert [tuple(r) for r in audit.collect()] == [(None, 2, 1, 2, True), ("2", 2, 1, 2, True)]
+
+
+def test_counting_repeated_rows(spark):
+    rows = extract(spark, ["1", "2", "2", None, None]).union(extract(spark, ["2"], "AA"))
+    report = quality.extract_quality(rows, "crime_history")
+    assert merges_only_marked_rows(report)
+    counts = {r.rule: r.row_count for r in report.collect()}
+    assert set(counts) == set(quality.QUALITY_RULES)
+    assert (counts["repeated_row"], counts["repeated_dr_no"], counts["point_missing"]) == (2, 3, 6)
