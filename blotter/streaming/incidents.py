@@ -108,7 +108,7 @@ class IncidentTable:
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Add one micro-batch of tagged raw rows to the table and its changes to the rollups."""
         spark = batch.sparkSession
-        add_incidents(batch, self.path, batch_id)
+        add_incidents(collapse_copies(batch, keep_rank=True), self.path, batch_id)
         if not self.rollups:
             return
         rows = read_batches(spark, self.path)
