@@ -122,7 +122,9 @@ class IncidentTable:
             numbers, F.col("dr_no").eqNullSafe(F.col("_arrived")), "left_semi"), keep_rank=True)
         versions = parse_dates(
             collapse_copies(before.unionByName(arrived), keep_rank=True).withColumn("change", F.lit(1))
-            .unionByName(before.withColumn("change", F.lit(-1)))).persist()
+            .unionByName(before.withColumn("change", F.lit(-1))))
+        if len(self.rollups) > 1:
+            versions.persist()
         for rollup in self.rollups.values():
             add_batch(rollup.changes_by(versions), rollup.path, batch_id)
         versions.unpersist()
