@@ -30,13 +30,14 @@ def cell(radius_km: float, lat: str = "lat", lon: str = "lon") -> Column:
     return F.struct(F.floor(F.col(lat) * n / 360).alias("y"), F.pmod(F.floor(F.col(lon) * n / 360), F.lit(n)).alias("x"))
 
 
-def cells_in_reach(radius_km: float, lat: str = "lat", lon: str = "lon") -> Column:
+def cells_in_reach(radius_km: float, lat: str = "lat", lon: str = "lon", cell_km: float | None = None) -> Column:
     """An array of all cells that may hold points within ``radius_km`` of a point.
 
+    The cells are those of :func:`cell` for ``cell_km``, by default the radius. Larger cells are fewer.
     Points in reach are at most as many degrees of latitude away as the radius has, and by
     ``sin(d / 2) >= cos(highest latitude) * sin(difference in longitude / 2)`` not farther in longitude.
     """
-    n, reach = columns_of(radius_km), radius_km / KM_PER_DEGREE * (1 + 1e-9)
+    n, reach = columns_of(cell_km or radius_km), radius_km / KM_PER_DEGREE * (1 + 1e-9)
     highest = F.least(F.abs(F.col(lat)) + reach, F.lit(90.0))
     ratio = math.sin(math.radians(reach) / 2) / F.cos(F.radians(highest))
     aside = F.when(ratio < 1, F.degrees(2 * F.asin(ratio)) * (1 + 1e-9)).otherwise(180.0)

@@ -14,6 +14,8 @@ from blotter.sources.sinks import stored
 
 #: A Monday. Weeks are counted from it.
 FIRST_MONDAY = "1970-01-05"
+#: Cells of a search around a point are made for so many times its radius: then up to four cover it.
+WIDER = 4
 
 
 def weekly_surge_alerts(incidents_df: DataFrame, baseline_weeks: int = 52, deviations: float = 3,
@@ -70,7 +72,8 @@ def near_repeat_by_offence(incidents_df: DataFrame, radius_km: float = 0.4, wind
 
     Incidents of one offence, point and day are one row with a count. For most, the latest earlier day
     at their point or in their cell, where all points are in reach, tells that they have a forerunner.
-    Only the others look into the cells around, where the search for a row stops at its first match.
+    Only the others are compared with the points around, by larger cells, of which few are in reach. The
+    search for a row stops at its first match.
     """
     keys = ["crm_cd", "cell", "lat", "lon"]
     days = (located(incidents_df).where("date_occ IS NOT NULL")
@@ -85,10 +88,10 @@ def near_repeat_by_offence(incidents_df: DataFrame, radius_km: float = 0.4, wind
 
     period = F.floor(F.col("day") / window_days)
     active = (marked.groupBy(*keys, period.alias("period")).agg(F.collect_list("day").alias("days"))
-              .select(F.col("crm_cd").alias("other_cd"), "cell", "period", F.col("lat").alias("other_lat"),
+              .select(F.col("crm_cd").alias("other_cd"), cell(WIDER * radius_km).alias("cell"), "period", F.col("lat").alias("other_lat"),
                       F.col("lon").alias("other_lon"), "days"))
-    alone = (marked.where("NOT near").withColumn("own", F.col("cell"))
-             .withColumn("cell", F.explode(cells_in_reach(radius_km))).where("cell != own")
+    alone = (marked.where("NOT near")
+             .withColumn("cell", F.explode(cells_in_reach(radius_km, cell_km=WIDER * radius_km)))
              .withColumn("period", F.explode(F.array(period, period - 1))))
     before = F.exists("days", lambda d: d.between(F.col("day") - window_days, F.col("day") - 1))
     found = (alone.join(active, F.col("crm_cd").eqNullSafe(F.col("other_cd")) & (alone.cell == active.cell)

@@ -10,8 +10,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.functions.geo import haversine_km
 from blotter.operators import similarity
-from blotter.operators.cells import nearest_points
+from blotter.operators.cells import cell, cells_in_reach, nearest_points
 from blotter.operators.ranking import last_per_group
 from blotter.plans.patterns import near_repeat_by_offence, weekly_surge_alerts
 
@@ -98,3 +99,14 @@ def test_last_per_group(spark):
                                "k int, n int, s string")
     got = last_per_group(df, ["k"], [F.col("n"), F.col("s")]).collect()
     assert {tuple(r) for r in got} == {(1, 5, "c"), (None, 1, "e"), (2, None, None)}
+
+
+def test_few_wide_cells_hold_all_points_in_reach(spark):
+    draw = random.Random(5)
+    rows = [(lat, lon, lat + draw.uniform(-0.004, 0.004), lon + draw.uniform(-0.004, 0.004))
+            for lat, lon in ((draw.uniform(33.7, 34.4), draw.uniform(-118.7, -118.1)) for _ in range(500))]
+    near = (spark.createDataFrame(rows, "lat double, lon double, lat2 double, lon2 double")
+            .where(haversine_km("lat", "lon", "lat2", "lon2") <= 0.4)
+            .select(cells_in_reach(0.4, cell_km=1.6).alias("cells"), cell(1.6, "lat2", "lon2").alias("other")))
+    assert near.count() > 300
+    assert near.where("size(cells) > 4 OR NOT array_contains(cells, other)").isEmpty()
