@@ -1,11 +1,11 @@
 """Joining rows whose sets of codes are alike, without comparing all rows.
 
 Two sets are alike when the number of codes they share is a given part of the codes in either
-(Jaccard similarity). Alike sets have similar sizes, and they share one of their rarest codes: sets
-of ``a`` and ``b`` codes with similarity ``t`` share ``t / (1 + t) * (a + b)`` codes at least, so
-they can't differ in all of the first codes of both, in any order that is the same for all sets.
-With the rarest codes first, the join on these codes and the sizes yields few other pairs, and
-common codes, which would pair nearly all rows, hardly take part.
+(Jaccard similarity). In small sets one shared code can be enough; the join on single codes is only
+for pairs of such sizes. All others share two codes at least, so the join is on pairs of codes, which few
+sets have in common. Of ``a`` codes an alike set shares ``t * a`` at least, ``t`` being the
+similarity, so in any order that is the same for all sets, the first two shared codes come before the
+last ``t * a - 2`` codes. With the rarest codes first, common codes hardly take part.
 """
 
 from __future__ import annotations
@@ -26,19 +26,20 @@ def _rarest_first(codes: str, common: list) -> Column:
     return F.transform(F.array_sort(placed), lambda p: p["code"])
 
 
-def _first(codes: Column, other_size: Column, min_similarity: float) -> Column:
-    """The codes of which a similar set of ``other_size`` must have one."""
-    shared = F.ceil((F.size(codes) + other_size) * (min_similarity / (1 + min_similarity)) - 1e-9)
-    return F.slice(codes, F.lit(1), F.greatest(F.size(codes) - shared.cast("int") + 1, F.lit(0)))
-
-
-def _by_first_codes(df: DataFrame, codes: str, min_similarity: float, own: str, other: str) -> DataFrame:
-    """A row for each size (``other``) that a similar set can have and each code that may link to it."""
-    size = F.size(codes)
-    sizes = F.sequence(F.ceil(size * min_similarity - 1e-9).cast("int"),
-                       F.floor(size / min_similarity + 1e-9).cast("int"))
-    return (df.where(size > 0).withColumn(own, size).withColumn(other, F.explode(sizes))
-            .withColumn("_code", F.explode(_first(F.col(codes), F.col(other), min_similarity))))
+def _keys(codes: str, common: list, min_similarity: float, left: bool) -> Column:
+    """Hashes of single codes and pairs of codes; alike sets of the left and right side have one in common."""
+    size, enough = F.size(codes), int(1 / min_similarity + 1e-9) + 1
+    # Sets with up to ``enough`` codes in all are alike if they share one.
+    others = F.when(size < enough, F.sequence(F.lit(1), enough - size)).otherwise(F.array().cast("array<int>"))
+    single = F.flatten(F.transform(others, lambda other: F.transform(
+        codes, lambda c: F.xxhash64(*((size, other) if left else (other, size)), c))))
+    shared = F.ceil(size * min_similarity - 1e-9).cast("int")
+    first = F.when(shared > 2, F.slice(_rarest_first(codes, common), F.lit(1), size - shared + 2)).otherwise(F.col(codes))
+    # The outer array has one element, so that the first codes are found once and not for each code.
+    double = F.flatten(F.flatten(F.transform(F.array(first), lambda some: F.transform(
+        some, lambda c, i: F.transform(F.slice(some, i + 2, F.size(some)),
+                                       lambda d: F.xxhash64(F.least(c, d), F.greatest(c, d)))))))
+    return F.array_distinct(F.concat(single, double))
 
 
 def similar_sets(left: DataFrame, right: DataFrame, on: list[str], min_similarity: float) -> DataFrame:
@@ -54,16 +55,16 @@ def similar_sets(left: DataFrame, right: DataFrame, on: list[str], min_similarit
     common = (right.select(F.explode("codes").alias("code")).groupBy("code").agg(F.count("*").alias("n"))
               .orderBy(F.desc("n"), "code").limit(COMMON_CODES).collect())
     order = [row.code for row in reversed(common)]
-    ours = _by_first_codes(left.withColumn("codes", _rarest_first("codes", order)), "codes", min_similarity,
-                           "_size", "_other")
-    theirs = _by_first_codes(right.withColumn("_theirs", _rarest_first("codes", order)).drop("codes"), "_theirs",
-                             min_similarity, "_other", "_size")
-    # A pair meets at each code that both have among the first; only the first of these counts.
-    meeting = F.array_intersect(_first(F.col("codes"), F.col("_other"), min_similarity),
-                                _first(F.col("_theirs"), F.col("_size"), min_similarity))[0]
+    theirs = right.withColumnRenamed("codes", "_theirs")
+    our_keys = _keys("codes", order, min_similarity, True)
+    their_keys = _keys("_theirs", order, min_similarity, False)
     shared = F.size(F.array_intersect("codes", "_theirs")).cast("long")
-    alike = (ours.join(theirs, [*on, "_size", "_other", "_code"]).where(meeting == F.col("_code"))
+    alike = (left.withColumn("_key", F.explode(our_keys))
+             .join(theirs.withColumn("_key", F.explode(their_keys)), [*on, "_key"])
              .withColumn("shared_codes", shared)
-             .withColumn("similarity", shared / (F.col("_size") + F.col("_other") - shared)))
-    return (alike.where(F.col("similarity") >= min_similarity).withColumn("codes", F.array_sort("codes"))
-            .select(*left.columns, *(c for c in right.columns if c not in (*on, "codes")), "shared_codes", "similarity"))
+             .withColumn("similarity", shared / (F.size("codes") + F.size("_theirs") - shared))
+             .where(F.col("similarity") >= min_similarity)
+             # A pair meets at each key that both have; only the first of these counts.
+             .where(F.array_intersect(our_keys, their_keys)[0] == F.col("_key")))
+    return alike.select(*left.columns, *(c for c in right.columns if c not in (*on, "codes")),
+                        "shared_codes", "similarity")

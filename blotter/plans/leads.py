@@ -34,13 +34,13 @@ def similar_cleared_cases(incidents_df: DataFrame, window_days: int = 90,
                 (F.col("status") == "IC").alias("open"), is_arrest("status").alias("cleared"))
         .where("size(codes) > 0 AND (open OR cleared)"), "cases")
     period = F.floor(F.col("day") / length)
+    # Cleared cases are far fewer than open ones, so these are listed in the periods around their own.
     cleared = (cases.where("cleared").groupBy("crm_cd", "codes", "day").agg(F.min("dr_no").alias("cleared_dr_no"))
-               .groupBy("crm_cd", "codes", period.alias("period"))
+               .withColumn("period", F.explode(F.sequence(period - 1, period + 1)))
+               .groupBy("crm_cd", "codes", "period")
                .agg(F.collect_list(F.struct("day", "cleared_dr_no")).alias("solved")))
-    wanted = (cases.where("open").groupBy("crm_cd", "codes", period.alias("own_period"))
-              .agg(F.collect_set("day").alias("days"))
-              .withColumn("period", F.explode(F.sequence(F.col("own_period") - 1, F.col("own_period") + 1)))
-              .drop("own_period"))
+    wanted = (cases.where("open").groupBy("crm_cd", "codes", period.alias("period"))
+              .agg(F.collect_set("day").alias("days")))
     alike = similar_sets(wanted, cleared, ["crm_cd", "period"], min_similarity)
     nearest = F.array_min(F.transform("solved", lambda s: F.struct(
         F.abs(s["day"] - F.col("day")).alias("apart"), s["cleared_dr_no"].alias("cleared_dr_no"))))

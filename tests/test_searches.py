@@ -44,6 +44,12 @@ def test_similar_sets_equal_all_pairs(spark, monkeypatch, least, common):
     assert len(rows) == len(set(rows)) and set(rows) == want
 
 
+def test_sets_that_share_too_few_codes_never_meet(spark):
+    sets = spark.createDataFrame([(["a", f"b{i}", f"c{i}"],) for i in range(50)], "codes array<string>")
+    keys = sets.select(F.explode(similarity._keys("codes", ["a"], 0.5, True)).alias("key"))
+    assert keys.count() == keys.distinct().count() == 150
+
+
 def test_nearest_points_equal_all_pairs(spark):
     draw = random.Random(6)
     town = [(34 + draw.randint(0, 400) / 1e4, -118 + draw.randint(0, 400) / 1e4) for _ in range(300)]
