@@ -22,11 +22,16 @@ def add_batch(rows: DataFrame, path: str, batch_id: int) -> bool:
     return write_table_once(rows, f"{path.rstrip('/')}/{BATCH}={batch_id}")
 
 
-def next_batch(spark: SparkSession, path: str) -> int:
-    """The number after the last batch; 0 for a table without any."""
+def batch_numbers(spark: SparkSession, path: str) -> list[int]:
+    """The numbers of the batches that are there."""
     fs, pattern = fs_path(spark, f"{path.rstrip('/')}/{BATCH}=*/{SUCCESS_MARKER}")
     names = [status.getPath().getParent().getName() for status in fs.globStatus(pattern) or []]
-    return max((int(name.partition("=")[2]) for name in names), default=-1) + 1
+    return [int(name.partition("=")[2]) for name in names]
+
+
+def next_batch(spark: SparkSession, path: str) -> int:
+    """The number after the last batch; 0 for a table without any."""
+    return max(batch_numbers(spark, path), default=-1) + 1
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame | None:

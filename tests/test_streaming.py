@@ -165,3 +165,17 @@ def test_any_stop_is_repaired_by_a_replay(spark, small, scratch, monkeypatch):
         monkeypatch.setattr(batches, "write_table_once", write)
         assert apply(kept) == want
     assert stops == 4
+
+
+def test_a_first_batch_is_neither_sorted_nor_merged_again(spark, scratch, capsys):
+    from blotter.streaming.incidents import IncidentTable, Rollup
+    numbers = ["3", "1", None, "2"]
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in S.RAW_INCIDENT_SCHEMA)
+    rows = spark.createDataFrame([(n, *[None] * (len(S.INCIDENT_COLUMNS) - 1), 0) for n in numbers],
+                                 f"{schema}, source_rank int").coalesce(1)
+    table = IncidentTable(os.path.join(scratch, "t"), {"daily": Rollup(os.path.join(scratch, "r"), DAILY_AREA_KEYS)})
+    table.apply_batch(rows, 0)
+    assert [r.dr_no for r in table.read(spark).collect()] == numbers
+    assert [r.incident_count for r in table.rollups["daily"].totals(spark).collect()] == [4]
+    table.read(spark).explain()
+    assert "Exchange" not in capsys.readouterr().out
