@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.sources import schemas as S
-from blotter.sources.batches import BATCH, add_batch, read_batches
+from blotter.sources.batches import BATCH, add_batch, batch_numbers, read_batches
 from blotter.sources.ingest import (NEWER, OLDER, SOURCE_RANK, add_incidents, collapse_copies,
                                     merged_batches, parse_dates)
 
@@ -111,23 +111,28 @@ class IncidentTable:
         add_incidents(collapse_copies(batch, keep_rank=True), self.path, batch_id)
         if not self.rollups:
             return
+        versions = parse_dates(self._versions(spark, batch_id))
+        if len(self.rollups) > 1:
+            versions.persist()
+        for rollup in self.rollups.values():
+            add_batch(rollup.changes_by(versions), rollup.path, batch_id)
+        versions.unpersist()
+
+    def _versions(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """Rows that a batch put into the merged table (change 1) or removed from it (-1)."""
         rows = read_batches(spark, self.path)
         arrived = rows.where(F.col(BATCH) == batch_id).drop(BATCH)
+        if batch_id <= min(batch_numbers(spark, self.path)):
+            return arrived.withColumn("change", F.lit(1))
         numbers = arrived.select(F.col("dr_no").alias("_arrived"))
-        # What earlier batches left of the report numbers in this one. Files are sorted by report number,
-        # so the range of the numbers lets the scan skip those of other years.
+        # What earlier batches left of the report numbers in this one. The range of the numbers lets the
+        # scan skip files and row groups that only hold those of other years.
         low, high = numbers.agg(F.min("_arrived"), F.max("_arrived")).first()
         earlier = rows.where((F.col(BATCH) < batch_id) & (F.col("dr_no").between(low, high) | F.col("dr_no").isNull()))
         before = collapse_copies(earlier.drop(BATCH).join(
             numbers, F.col("dr_no").eqNullSafe(F.col("_arrived")), "left_semi"), keep_rank=True)
-        versions = parse_dates(
-            collapse_copies(before.unionByName(arrived), keep_rank=True).withColumn("change", F.lit(1))
-            .unionByName(before.withColumn("change", F.lit(-1))))
-        if len(self.rollups) > 1:
-            versions.persist()
-        for rollup in self.rollups.values():
-            add_batch(rollup.changes_by(versions), rollup.path, batch_id)
-        versions.unpersist()
+        return (collapse_copies(before.unionByName(arrived), keep_rank=True).withColumn("change", F.lit(1))
+                .unionByName(before.withColumn("change", F.lit(-1))))
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True,
               processing_time: str | None = None):
